@@ -261,7 +261,7 @@ def require_valid_raw_schemas(feeds: dict[str, DataFrame], names: tuple[str, ...
 
 
 def _run(landing: str) -> RunIdentity:
-    return RunIdentity.replay(landing)
+    return RunIdentity.replay()
 
 
 def _feeds(spark: SparkSession, landing: str) -> dict[str, DataFrame]:

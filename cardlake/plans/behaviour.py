@@ -138,7 +138,7 @@ def stratified_fraud_sample(gold: DataFrame, fraction: float = 0.01, seed: int =
 
 
 def _tx(spark: SparkSession, landing: str) -> DataFrame:
-    return silver_transactions(read_feed(spark, landing, TRANSACTIONS), RunIdentity.replay(landing))
+    return silver_transactions(read_feed(spark, landing, TRANSACTIONS), RunIdentity.replay())
 
 
 def rolling_30day_card_spend_job(spark: SparkSession, landing: str) -> DataFrame:
@@ -166,7 +166,7 @@ def compromise_point_candidates_job(spark: SparkSession, landing: str) -> DataFr
 
 
 def identity_clusters_job(spark: SparkSession, landing: str) -> DataFrame:
-    run = RunIdentity.replay(landing)
+    run = RunIdentity.replay()
     return identity_clusters(silver_users(read_feed(spark, landing, USERS), run),
                              silver_cards(read_feed(spark, landing, CARDS), run))
 

@@ -44,7 +44,7 @@ def gold_fraud_analytics(transactions: DataFrame, labels: DataFrame, mcc: DataFr
 
 def build_gold(spark: SparkSession, landing: str, run: RunIdentity | None = None) -> DataFrame:
     """The gold table built from the raw feeds of a landing location."""
-    run = run if run is not None else RunIdentity.replay(landing)
+    run = run if run is not None else RunIdentity.replay()
     return gold_fraud_analytics(
         silver_transactions(read_feed(spark, landing, TRANSACTIONS), run),
         silver_fraud_labels(read_feed(spark, landing, LABEL_DOCS), run),

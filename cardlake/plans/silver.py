@@ -87,7 +87,7 @@ def silver_fraud_labels(docs: DataFrame, run: RunIdentity) -> DataFrame:
 
 
 def _run(landing: str, run: RunIdentity | None) -> RunIdentity:
-    return run if run is not None else RunIdentity.replay(landing)
+    return run if run is not None else RunIdentity.replay()
 
 
 def silver_transactions_job(spark: SparkSession, landing: str, run: RunIdentity | None = None) -> DataFrame:

@@ -194,7 +194,7 @@ def amount_outliers_per_client(tx: DataFrame, threshold: float = 3.0) -> DataFra
 
 
 def _silver(spark: SparkSession, landing: str, run: RunIdentity | None = None) -> DataFrame:
-    run = run if run is not None else RunIdentity.replay(landing)
+    run = run if run is not None else RunIdentity.replay()
     return silver_transactions(read_feed(spark, landing, TRANSACTIONS), run)
 
 

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 UTC = _dt.timezone.utc
+REPLAY_RUN_ID = str(uuid.uuid5(uuid.NAMESPACE_URL, "cardlake:replay"))
 
 
 @dataclass(frozen=True)
@@ -26,14 +27,14 @@ class RunIdentity:
         return RunIdentity(str(uuid.uuid4()), now)
 
     @staticmethod
-    def replay(source: str) -> "RunIdentity":
-        """A repeatable identity for ad-hoc runs over one landing location.
+    def replay() -> "RunIdentity":
+        """The repeatable identity of ad-hoc runs that are given none.
 
-        The run id is a name-based UUID of the location and the ingestion instant is
-        the Unix epoch, so running the same query twice stamps the same values.
+        A fixed name-based UUID and the Unix epoch, so that running the same query
+        twice stamps the same values and results can be compared across runs.
+        Scheduled runs pass their own identity instead.
         """
-        return RunIdentity(str(uuid.uuid5(uuid.NAMESPACE_URL, f"landing:{source}")),
-                           _dt.datetime(1970, 1, 1, tzinfo=UTC))
+        return RunIdentity(REPLAY_RUN_ID, _dt.datetime(1970, 1, 1, tzinfo=UTC))
 
     @staticmethod
     def of(run_id: str, ingested_at: str | _dt.datetime) -> "RunIdentity":
