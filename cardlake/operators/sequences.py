@@ -32,20 +32,24 @@ def time_bucket(ts: Column, width_micros: int) -> Column:
 
 
 def previous_in_sequence(df: DataFrame, key: str, order: Sequence[str], bucket: Column,
-                         values: Sequence[str], prefix: str = "previous_") -> DataFrame:
+                         values: Sequence[str], prefix: str = "previous_",
+                         descending: bool = False) -> DataFrame:
     """Adds ``prefix + v`` for each of ``values``: the value of the row before, in key order.
 
     Rows are ordered by ``order`` (ascending, NULLs last) within ``key``; ``bucket``
     must never decrease along that order (a time bucket of the first order column).
-    The first row of a key gets NULLs.
+    The first row of a key gets NULLs.  With ``descending`` the order is reversed
+    exactly, so the columns hold the values of the next row instead.
     """
     k = sort_key(order)
     payload = F.struct(k.alias("k"), *[F.col(f"`{v}`").alias(v) for v in values])
     d = df.withColumns({"__b": bucket, "__k": k, "__p": payload})
-    inner = Window.partitionBy(key, "__b").orderBy("__k")
+    inner = Window.partitionBy(key, "__b").orderBy(F.col("__k").desc() if descending else F.col("__k"))
     d = d.withColumn("__prev", F.lag("__p").over(inner))
-    last = d.groupBy(key, "__b").agg(F.max("__p").alias("__last"))
-    carry = last.withColumn("__carry", F.lag("__last").over(Window.partitionBy(key).orderBy("__b"))) \
+    edge = F.min("__p") if descending else F.max("__p")
+    last = d.groupBy(key, "__b").agg(edge.alias("__last"))
+    across = Window.partitionBy(key).orderBy(F.col("__b").desc() if descending else F.col("__b"))
+    carry = last.withColumn("__carry", F.lag("__last").over(across)) \
         .select(F.col(key).alias("__ck"), F.col("__b").alias("__cb"), "__carry")
     j = d.join(carry, (F.col(key).eqNullSafe(F.col("__ck"))) & (F.col("__b") == F.col("__cb")), "left")
     prev = F.coalesce(F.col("__prev"), F.col("__carry"))
