@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from cardlake.functions import conditional_count
+from cardlake.functions import conditional_count, utc_date
 from cardlake.operators.quality import missing_columns
 from cardlake.plans.conform import (
     CARD_COLUMNS,
     DOCUMENT_COLUMNS,
     TRANSACTION_COLUMNS,
     USER_COLUMNS,
+    conform_transactions,
     label_entries,
     mcc_entries,
 )
@@ -67,6 +68,25 @@ def load_reconciliation(raw: DataFrame) -> DataFrame:
                       "distinct_raw_ids")
 
 
+def late_arrival_report(raw: DataFrame) -> DataFrame:
+    """How late lines land after their transaction time, per transaction month.
+
+    Every line with a parsable time counts, repeats included.  ``next_month_arrivals``
+    are lines landing in a later UTC calendar month than their transaction, which
+    forces a rewrite of an already written month partition.
+    """
+    lines = conform_transactions(raw, keep=("landed_at",)).where(F.col("transaction_timestamp").isNotNull())
+    lateness = F.unix_micros("landed_at") - F.unix_micros("transaction_timestamp")
+    landed = utc_date(F.col("landed_at"))
+    later_month = (F.year(landed) * 12 + F.month(landed)) > (F.col("transaction_year") * 12 + F.col("transaction_month"))
+    return lines.groupBy("transaction_year", "transaction_month").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(lateness > F.lit(24 * 3600 * 1_000_000)).alias("late_lines"),
+        F.count_if(lateness > F.lit(7 * 24 * 3600 * 1_000_000)).alias("very_late_lines"),
+        F.count_if(later_month).alias("next_month_arrivals"),
+        (F.max(lateness) / F.lit(3600 * 1_000_000.0)).alias("max_lateness_hours"))
+
+
 def raw_null_profile(tables: dict[str, DataFrame]) -> DataFrame:
     """Rows, NULL, blank and exact distinct counts for every column of the raw tables.
 
@@ -276,6 +296,10 @@ def load_reconciliation_job(spark: SparkSession, landing: str) -> DataFrame:
     return load_reconciliation(read_feed(spark, landing, TRANSACTIONS))
 
 
+def late_arrival_report_job(spark: SparkSession, landing: str) -> DataFrame:
+    return late_arrival_report(read_feed(spark, landing, TRANSACTIONS))
+
+
 def raw_null_profile_job(spark: SparkSession, landing: str) -> DataFrame:
     return raw_null_profile({n: read_feed(spark, landing, n) for n in (TRANSACTIONS, CARDS, USERS)})
 

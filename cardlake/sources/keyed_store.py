@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cardlake.session import join_path
 from cardlake.sources.sinks import write_partition
@@ -35,7 +36,10 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
-def read_store(spark: SparkSession, path: str) -> DataFrame:
+def read_store(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """The stored rows without the bucket column; empty with ``schema`` if nothing was stored yet."""
+    if schema is not None and not table_exists(spark, path):
+        return spark.createDataFrame([], schema)
     return spark.read.parquet(path).drop(BUCKET)
 
 
@@ -60,6 +64,8 @@ def replace_keys(spark: SparkSession, path: str, keys: Sequence[str], touched: D
         new = kept.unionByName(rows_b.select(*stored.columns)).checkpoint()
     else:
         new = rows_b.checkpoint()
+        if new.isEmpty():
+            return
     (new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .option("compression", "snappy").partitionBy(BUCKET).parquet(path))
     present = {r[0] for r in new.select(BUCKET).distinct().collect()}

@@ -17,6 +17,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cardlake.functions import ONLINE_METHOD
 from cardlake.functions.aggregates import TOTAL
@@ -100,7 +101,7 @@ def streaming_silver_transactions(spark: SparkSession, source: str, sink: str, q
         return lines
     _run_to_end(silver_q)
     _run_to_end(quarantine_q)
-    return read_store(spark, sink).select(*TRANSACTION_OUTPUT)
+    return read_store(spark, sink, _silver_schema(spark)).select(*TRANSACTION_OUTPUT)
 
 
 def streaming_fraud_labels(spark: SparkSession, source: str, sink: str, checkpoint: str,
@@ -118,7 +119,8 @@ def streaming_fraud_labels(spark: SparkSession, source: str, sink: str, checkpoi
         replace_keys(spark, sink, ["transaction_id"], batch.select("transaction_id"), batch)
 
     _run_to_end(_start(labels, checkpoint, upsert, "fraud_labels"))
-    return read_store(spark, sink).select("transaction_id", "is_fraud")
+    return read_store(spark, sink, StructType.fromDDL("transaction_id bigint, is_fraud boolean")).select(
+        "transaction_id", "is_fraud")
 
 
 def _delta_job(spark: SparkSession, source: str, store: str, aggregate: str, checkpoint: str,
@@ -167,7 +169,8 @@ def streaming_hourly_mcc_spend(spark: SparkSession, source: str, store: str, agg
 
     _delta_job(spark, source, store, aggregate, checkpoint, contribution, ["window_start", "mcc"],
                ["transactions", "total_amount", "refund_count"], "transactions", max_files_per_trigger)
-    out = read_store(spark, aggregate)
+    out = read_store(spark, aggregate, StructType.fromDDL(
+        "window_start timestamp, mcc int, transactions bigint, total_amount decimal(28,2), refund_count bigint"))
     return out.select("window_start", "mcc", "transactions", F.col("total_amount").cast(TOTAL).alias("total_amount"),
                       "refund_count")
 
@@ -190,7 +193,9 @@ def streaming_card_velocity_alerts(spark: SparkSession, source: str, store: str,
 
     _delta_job(spark, source, store, aggregate, checkpoint, contribution, ["card_id", "window_start"],
                ["transaction_count", "total_amount", "online_count"], "transaction_count", max_files_per_trigger)
-    out = read_store(spark, aggregate).where(F.col("transaction_count") >= threshold)
+    out = read_store(spark, aggregate, StructType.fromDDL(
+        "card_id bigint, window_start timestamp, transaction_count bigint, total_amount decimal(28,2), "
+        "online_count bigint")).where(F.col("transaction_count") >= threshold)
     return out.select("card_id", "window_start", "transaction_count",
                       F.col("total_amount").cast(TOTAL).alias("total_amount"), "online_count")
 
@@ -215,12 +220,10 @@ def streaming_dark_web_alerts(spark: SparkSession, source: str, cards: DataFrame
         replace_keys(spark, sink, ["transaction_id"], batch.select("transaction_id"), rows)
 
     _run_to_end(_start(surviving_lines(lines), checkpoint, upsert, "dark_web_alerts"))
-    if not table_exists(spark, sink):
-        return spark.createDataFrame([], surviving_lines_schema(spark, cols))
-    return read_store(spark, sink).select(*cols)
+    return read_store(spark, sink, _silver_schema(spark, cols)).select(*cols)
 
 
-def surviving_lines_schema(spark: SparkSession, cols: list[str]):
+def _silver_schema(spark: SparkSession, cols: list[str] | tuple[str, ...] = TRANSACTION_OUTPUT) -> StructType:
     empty = spark.createDataFrame([], TRANSACTION_FEED_SCHEMA)
     return valid_rows(validated_transactions(empty)).select(*cols).schema
 
