@@ -33,7 +33,7 @@ from cardlake.plans.silver import (
     valid_transactions,
 )
 from cardlake.session import RunIdentity, join_path, work_dir
-from cardlake.sources.catalog import TableLocation, catalog_register
+from cardlake.sources.catalog import TableLocation, catalog_register, ensure_database
 from cardlake.sources.landing import CARDS, LABEL_DOCS, MCC_DOCS, TRANSACTIONS, USERS, feed_path, read_feed
 from cardlake.sources.sinks import write_parquet, write_partition
 
@@ -189,7 +189,7 @@ def store_report(spark: SparkSession, df: DataFrame, table: str, location: str)
     """Stores a result as a named Snappy Parquet table at ``location`` and returns it as stored."""
     db, _, name = table.rpartition(".")
     if db:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}`")
+        ensure_database(spark, db)
     df.write.mode("overwrite").format("parquet").option("compression", "snappy") \
         .option("path", location).saveAsTable(table)
     return spark.table(table)

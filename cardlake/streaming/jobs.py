@@ -67,23 +67,23 @@ def _run_to_end(query) -> None:
         raise query.exception()
 
 
-def _start(df: DataFrame, checkpoint: str, handler: Callable[[DataFrame, int], None], name: str,
-           once: bool = True):
-    writer = (df.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .queryName(name).foreachBatch(handler))
-    writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 minute")
-    return writer.start()
+def _start(df: DataFrame, checkpoint: str, handler: Callable[[DataFrame, int], None], name: str):
+    """Starts a query that processes everything landed so far and then stops.
+
+    Scheduling it periodically (or switching the trigger to a processing interval)
+    gives a continuously maintained sink; the checkpoint makes each start resume.
+    """
+    return (df.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+            .queryName(name).foreachBatch(handler).trigger(availableNow=True).start())
 
 
 def streaming_silver_transactions(spark: SparkSession, source: str, sink: str, quarantine: str,
-                                  checkpoint: str, max_files_per_trigger: int | None = None,
-                                  once: bool = True) -> DataFrame:
+                                  checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Streams landed transaction lines into a silver store and a quarantine.
 
     The silver store holds, per transaction id, the first valid line by the silver
-    order among all lines seen so far; the quarantine holds every rejected line.
-    With ``once`` the job processes what has landed and stops; otherwise it keeps
-    running and the caller owns the returned queries.
+    order among all lines seen so far; the quarantine (a file sink, exactly-once
+    through its own log) holds every rejected line.
     """
     shared_dir(spark)
     lines = stream_feed(spark, source, TRANSACTION_FEED_SCHEMA, max_files_per_trigger)
@@ -92,13 +92,11 @@ def streaming_silver_transactions(spark: SparkSession, source: str, sink: str, q
         rows = batch.select(*TRANSACTION_OUTPUT)
         replace_keys(spark, sink, ["transaction_id"], rows.select("transaction_id"), rows)
 
-    silver_q = _start(surviving_lines(lines), join_path(checkpoint, "silver"), upsert, "silver_transactions", once)
+    silver_q = _start(surviving_lines(lines), join_path(checkpoint, "silver"), upsert, "silver_transactions")
     rejected = rejected_rows(validated_transactions(lines))
-    qw = (rejected.writeStream.format("parquet").option("path", quarantine)
-          .option("checkpointLocation", join_path(checkpoint, "quarantine")).outputMode("append"))
-    quarantine_q = (qw.trigger(availableNow=True) if once else qw.trigger(processingTime="1 minute")).start()
-    if not once:
-        return lines
+    quarantine_q = (rejected.writeStream.format("parquet").option("path", quarantine)
+                    .option("checkpointLocation", join_path(checkpoint, "quarantine")).outputMode("append")
+                    .trigger(availableNow=True).start())
     _run_to_end(silver_q)
     _run_to_end(quarantine_q)
     return read_store(spark, sink, _silver_schema(spark)).select(*TRANSACTION_OUTPUT)
