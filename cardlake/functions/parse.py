@@ -85,18 +85,19 @@ def parse_timestamp(c: Column | str) -> Column:
     """Transaction time text as a UTC instant, whatever the session time zone.
 
     Accepts ``yyyy-MM-dd``, ``yyyy-MM-dd HH:mm:ss`` and ``yyyy-MM-ddTHH:mm:ss``.
-    Impossible calendar dates, other layouts and padded text give NULL.
+    Impossible calendar dates, other layouts and padded text give NULL.  The text
+    is checked against the layout first, then cast with an explicit UTC zone; the
+    cast rejects impossible dates and is several times cheaper than a pattern
+    formatter.
     """
     c = _col(c)
-    full = F.when(F.length(c) == 10, F.concat(c, F.lit(" 00:00:00"))).otherwise(F.translate(c, "T", " "))
-    return F.when(c.rlike(TIMESTAMP_TEXT),
-                  F.try_to_timestamp(F.concat(full, F.lit(" +0000")), F.lit("yyyy-MM-dd HH:mm:ss Z")))
+    full = F.when(F.length(c) == 10, F.concat(c, F.lit("T00:00:00Z"))).otherwise(F.concat(c, F.lit("Z")))
+    return F.when(c.rlike(TIMESTAMP_TEXT), full.try_cast("timestamp"))
 
 
 def parse_date_part(c: Column | str) -> Column:
-    """The calendar date of transaction time text that :func:`parse_timestamp` accepts."""
-    c = _col(c)
-    return F.when(parse_timestamp(c).isNotNull(), F.try_to_date(F.substring(c, 1, 10), "yyyy-MM-dd"))
+    """The UTC calendar date of transaction time text that :func:`parse_timestamp` accepts."""
+    return utc_date(parse_timestamp(c))
 
 
 def utc_date(ts: Column | str) -> Column:

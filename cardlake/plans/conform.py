@@ -23,7 +23,7 @@ from cardlake.functions import (
     mask_last_four,
     mask_sha256,
     parse_currency,
-    parse_date_part,
+    utc_date,
     parse_json_field_map,
     parse_json_map,
     parse_month_year,
@@ -79,28 +79,34 @@ def _int(raw: DataFrame, name: str) -> Column:
 
 
 def conform_transactions(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """The 17 typed transaction columns of each raw line, plus any ``keep`` columns."""
-    ts = parse_timestamp(F.col("date"))
-    day = parse_date_part(F.col("date"))
-    method = trim_text("use_chip")
-    return raw.select(
+    """The 17 typed transaction columns of each raw line, plus any ``keep`` columns.
+
+    Parsing happens in a first projection and the calendar parts are derived from
+    the parsed instant in a second one, so each line's time text is parsed once.
+    """
+    parsed = raw.select(
         _long(raw, "id").alias("transaction_id"),
-        ts.alias("transaction_timestamp"),
+        parse_timestamp(F.col("date")).alias("transaction_timestamp"),
         _long(raw, "client_id").alias("client_id"),
         _long(raw, "card_id").alias("card_id"),
         parse_currency("amount").alias("amount"),
-        method.alias("transaction_method"),
+        trim_text("use_chip").alias("transaction_method"),
         _long(raw, "merchant_id").alias("merchant_id"),
         trim_text("merchant_city").alias("merchant_city"),
         trim_text("merchant_state").alias("merchant_state"),
         F.col("zip").cast("string").alias("merchant_zip"),
         _int(raw, "mcc").alias("mcc"),
         trim_text("errors").alias("transaction_errors"),
+        *keep,
+    )
+    day = utc_date(F.col("transaction_timestamp"))
+    return parsed.select(
+        *TRANSACTION_OUTPUT[:12],
         day.alias("transaction_date"),
         F.year(day).alias("transaction_year"),
         F.month(day).alias("transaction_month"),
-        flag_transaction_error(F.col("errors")).alias("has_transaction_error"),
-        flag_card_present(method).alias("is_card_present"),
+        flag_transaction_error(F.col("transaction_errors")).alias("has_transaction_error"),
+        flag_card_present(F.col("transaction_method")).alias("is_card_present"),
         *keep,
     )
 

@@ -27,8 +27,27 @@ def feed_path(landing: str, feed: str) -> str:
 
 
 def read_feed(spark: SparkSession, landing: str, feed: str) -> DataFrame:
-    """One raw feed of a landing location as a DataFrame."""
-    return spark.read.parquet(feed_path(landing, feed))
+    """One raw feed of a landing location as a DataFrame.
+
+    The transaction feed, the only one that grows with activity, is spread over the
+    cluster when it arrives in too few splits (see :func:`spread`).
+    """
+    df = spark.read.parquet(feed_path(landing, feed))
+    return spread(df) if feed == TRANSACTIONS else df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spreads rows round-robin when the scan yields fewer splits than the cluster's cores.
+
+    A feed landed as a few large files (one Parquet row group, a gzip CSV) would
+    otherwise be parsed by a handful of tasks while the rest of the cluster waits.
+    Large inputs already have more splits than cores and are returned unchanged,
+    so they pay no extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def scan_csv_strings(spark: SparkSession, path: str) -> DataFrame:
