@@ -20,6 +20,7 @@ USERS = "cardholders"
 MCC_DOCS = "mcc_docs"
 LABEL_DOCS = "fraud_docs"
 FEEDS = (TRANSACTIONS, CARDS, USERS, MCC_DOCS, LABEL_DOCS)
+GROWING_FEEDS = (TRANSACTIONS, LABEL_DOCS)
 
 
 def feed_path(landing: str, feed: str) -> str:
@@ -29,11 +30,12 @@ def feed_path(landing: str, feed: str) -> str:
 def read_feed(spark: SparkSession, landing: str, feed: str) -> DataFrame:
     """One raw feed of a landing location as a DataFrame.
 
-    The transaction feed, the only one that grows with activity, is spread over the
-    cluster when it arrives in too few splits (see :func:`spread`).
+    Feeds that grow with activity (transaction lines and label files, whose JSON
+    bodies are costly to parse) are spread over the cluster when they arrive in
+    too few splits (see :func:`spread`).
     """
     df = spark.read.parquet(feed_path(landing, feed))
-    return spread(df) if feed == TRANSACTIONS else df
+    return spread(df) if feed in GROWING_FEEDS else df
 
 
 def spread(df: DataFrame) -> DataFrame:
