@@ -67,9 +67,8 @@ def impossible_travel(tx: DataFrame, window_minutes: int = 60) -> DataFrame:
     """Card-present transactions on one card in different states at most a window apart."""
     present = tx.where((F.col("is_card_present") == F.lit(True)) & F.col("merchant_state").isNotNull())
     p = pairs_within(present, ["card_id"], "transaction_timestamp", "transaction_id", window_minutes * 60,
-                     carry=["merchant_state"])
-    return (p.where(F.col("first_merchant_state") != F.col("second_merchant_state"))
-            .select("card_id", "first_transaction_id", "second_transaction_id",
+                     differ="merchant_state")
+    return (p.select("card_id", "first_transaction_id", "second_transaction_id",
                     F.col("first_merchant_state").alias("first_state"),
                     F.col("second_merchant_state").alias("second_state"), "seconds_apart"))
 

@@ -193,6 +193,37 @@ def amount_outliers_per_client(tx: DataFrame, threshold: float = 3.0) -> DataFra
                     (dev / F.col("client_std")).alias("z")))
 
 
+def merchant_category_spend_trend(tx: DataFrame) -> DataFrame:
+    """Monthly transactions and net spend per merchant category with the change from
+    the category's previous active month, to watch the category mix drift.
+
+    The window runs over one row per (category, month), so a busy category is a
+    few dozen rows, not its transactions.
+    """
+    monthly = tx.groupBy("mcc", "transaction_year", "transaction_month").agg(
+        F.count(F.lit(1)).alias("transactions"), _zero_sum(F.col("amount")).alias("net_amount"))
+    w = Window.partitionBy("mcc").orderBy("transaction_year", "transaction_month")
+    prev = F.lag("net_amount").over(w)
+    return monthly.select(
+        "mcc", "transaction_year", "transaction_month", "transactions", "net_amount",
+        prev.alias("previous_net_amount"),
+        (F.col("net_amount") - prev).cast(TOTAL).alias("change"),
+        F.when(prev != 0, (F.col("net_amount") - prev).cast("double") / F.abs(prev).cast("double"))
+        .alias("relative_change"))
+
+
+def card_first_use_after_open(tx: DataFrame, cards: DataFrame) -> DataFrame:
+    """Days between each card's account-opening month and its first silver transaction.
+
+    First use is aggregated per card before the join with the card table.
+    """
+    first = tx.groupBy("card_id").agg(F.min("transaction_date").alias("first_use_date"))
+    opened = cards.where(F.col("card_id").isNotNull()).select("card_id", "account_open_date")
+    return first.join(opened, "card_id").select(
+        "card_id", "account_open_date", "first_use_date",
+        F.datediff("first_use_date", "account_open_date").alias("days_to_first_use"))
+
+
 def _silver(spark: SparkSession, landing: str, run: RunIdentity | None = None) -> DataFrame:
     run = run if run is not None else RunIdentity.replay()
     return silver_transactions(read_feed(spark, landing, TRANSACTIONS), run)
@@ -253,3 +284,12 @@ def approx_distinct_clients_per_month_job(spark: SparkSession, landing: str) ->
 
 def amount_outliers_per_client_job(spark: SparkSession, landing: str) -> DataFrame:
     return amount_outliers_per_client(_silver(spark, landing))
+
+
+def merchant_category_spend_trend_job(spark: SparkSession, landing: str) -> DataFrame:
+    return merchant_category_spend_trend(_silver(spark, landing))
+
+
+def card_first_use_after_open_job(spark: SparkSession, landing: str) -> DataFrame:
+    from cardlake.plans.silver import silver_cards_job
+    return card_first_use_after_open(_silver(spark, landing), silver_cards_job(spark, landing))

@@ -87,3 +87,20 @@ SELECT t.transaction_id, t.client_id, t.amount, s.client_mean, s.client_std,
        (CAST(t.amount AS DOUBLE) - s.client_mean) / s.client_std AS z
 FROM silver_tx t JOIN s USING (client_id)
 WHERE s.client_std > 0 AND abs(CAST(t.amount AS DOUBLE) - s.client_mean) > 3 * s.client_std"""
+
+MERCHANT_CATEGORY_SPEND_TREND = f"""WITH {SILVER_TX},
+m AS (SELECT mcc, transaction_year, transaction_month, count(*) AS transactions, {T.format('amount')} AS net_amount
+      FROM silver_tx GROUP BY mcc, transaction_year, transaction_month)
+SELECT mcc, transaction_year, transaction_month, transactions, net_amount,
+       lag(net_amount) OVER w AS previous_net_amount,
+       CAST(net_amount - lag(net_amount) OVER w AS DECIMAL(28,2)) AS change,
+       CASE WHEN lag(net_amount) OVER w <> 0
+            THEN CAST(net_amount - lag(net_amount) OVER w AS DOUBLE) / CAST(abs(lag(net_amount) OVER w) AS DOUBLE)
+       END AS relative_change
+FROM m WINDOW w AS (PARTITION BY mcc ORDER BY transaction_year, transaction_month)"""
+
+CARD_FIRST_USE_AFTER_OPEN = f"""WITH {SILVER_TX}, {SILVER_CARDS_CTE},
+f AS (SELECT card_id, min(transaction_date) AS first_use_date FROM silver_tx GROUP BY card_id)
+SELECT f.card_id, c.account_open_date, f.first_use_date,
+       CAST(f.first_use_date - c.account_open_date AS INTEGER) AS days_to_first_use
+FROM f JOIN silver_cards c ON c.card_id = f.card_id"""

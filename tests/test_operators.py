@@ -88,6 +88,20 @@ def test_pairs_match_brute_force(spark):
     assert len(got) == len(want)
 
 
+def test_pairs_with_differing_values(spark):
+    rows = made_up_events()
+    df = spark.createDataFrame(rows, "id long, card long, ts timestamp, amount long, state string")
+    got = pairs_within(df, ["card"], "ts", "id", 3600, differ="state").collect()
+    want = set()
+    for a in rows:
+        for b in rows:
+            if (a[1] == b[1] and a[0] != b[0] and (a[2], a[0]) < (b[2], b[0])
+                    and (b[2] - a[2]).total_seconds() <= 3600 and a[4] and b[4] and a[4] != b[4]):
+                want.add((a[0], b[0], a[4], b[4]))
+    assert {(r.first_id, r.second_id, r.first_state, r.second_state) for r in got} == want
+    assert len(got) == len(want)
+
+
 def test_components_on_chains_and_stars(spark):
     # A long chain needs several rounds; stars and isolated pairs need one.
     edges = [(i, i + 1) for i in range(1, 40)] + [(100, j) for j in range(101, 120)] + [(200, 201), (202, 201)]
