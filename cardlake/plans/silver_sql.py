@@ -10,6 +10,9 @@ from __future__ import annotations
 
 from cardlake.session import REPLAY_RUN_ID
 
+# Landing instants as naive UTC timestamps, so results do not depend on the DuckDB session zone.
+UTC_LANDED = "CAST(landed_at AT TIME ZONE 'UTC' AS TIMESTAMP) AS landed_at"
+
 # Lineage columns of an ad-hoc run.
 LINEAGE = f"'{REPLAY_RUN_ID}' AS pipeline_run_id, TIMESTAMP '1970-01-01 00:00:00' AS ingestion_timestamp"
 
@@ -49,7 +52,7 @@ conformed_tx AS (
            {money('amount')} AS amount, trim(use_chip, ' ') AS transaction_method,
            CAST(merchant_id AS BIGINT) AS merchant_id, trim(merchant_city, ' ') AS merchant_city,
            trim(merchant_state, ' ') AS merchant_state, zip AS merchant_zip, {integer_part('mcc')} AS mcc,
-           trim(errors, ' ') AS transaction_errors, errors AS raw_errors, landed_at, src_file
+           trim(errors, ' ') AS transaction_errors, errors AS raw_errors, {UTC_LANDED}, src_file
     FROM card_txns)
 ),
 checked_tx AS (
@@ -96,7 +99,7 @@ conformed_cards AS (
          {integer_part('num_cards_issued')} AS num_cards_issued, {money('credit_limit')} AS credit_limit,
          {month_year('acct_open_date')} AS account_open_date,
          {integer_part('year_pin_last_changed')} AS year_pin_last_changed,
-         {yes_no('card_on_dark_web')} AS card_on_dark_web, landed_at
+         {yes_no('card_on_dark_web')} AS card_on_dark_web, {UTC_LANDED}
   FROM card_accounts
 )"""
 
@@ -128,7 +131,7 @@ typed_users AS (
          {_decimal_text('longitude')} AS longitude, {money('per_capita_income')} AS per_capita_income,
          {money('yearly_income')} AS yearly_income, {money('total_debt')} AS total_debt,
          {integer_part('credit_score')} AS credit_score, {integer_part('num_credit_cards')} AS num_credit_cards,
-         landed_at
+         {UTC_LANDED}
   FROM cardholders
 ),
 conformed_users AS (

@@ -52,7 +52,8 @@ def odd() -> str:
 
 def run_duckdb(sql: str, landing: str) -> list[tuple]:
     con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
+    # A zone other than UTC proves the statements do not depend on the session zone.
+    con.execute("SET TimeZone = 'America/New_York'")
     for name in os.listdir(landing):
         if name.endswith(".parquet"):
             con.execute(f"CREATE VIEW {name[:-8]} AS SELECT * FROM read_parquet('{os.path.join(landing, name)}')")
