@@ -213,8 +213,58 @@ def reprocess_month(spark: SparkSession, raw: DataFrame, table_path: str, year:
     return stored.where(in_month).select(*TRANSACTION_OUTPUT)
 
 
+def store_and_read(spark: SparkSession, df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """Replaces ``path`` with ``df`` and returns the stored rows in ``df``'s column order.
+
+    Reading back with the written schema keeps an empty partitioned table readable.
+    """
+    write_parquet(df, path, partition_by)
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 # Entry points taking a landing location.
 
+def write_silver_transactions_job(spark: SparkSession, landing: str, lake: str | None = None,
+                                  run: RunIdentity | None = None) -> DataFrame:
+    """Writes silver transactions partitioned by year and month and returns them as stored."""
+    df = silver_transactions(read_feed(spark, landing, TRANSACTIONS), _run(run))
+    return store_and_read(spark, df, _lake(spark, lake).silver_transactions, TRANSACTION_PARTITIONS)
+
+
+def write_transaction_quarantine_job(spark: SparkSession, landing: str, lake: str | None = None,
+                                     run: RunIdentity | None = None) -> DataFrame:
+    """Replaces the quarantine with this run's rejected lines (also when there are none)."""
+    df = transaction_quarantine(read_feed(spark, landing, TRANSACTIONS), _run(run))
+    return store_and_read(spark, df, _lake(spark, lake).quarantine_transactions)
+
+
+def write_silver_cards_job(spark: SparkSession, landing: str, lake: str | None = None,
+                           run: RunIdentity | None = None) -> DataFrame:
+    df = silver_cards(read_feed(spark, landing, CARDS), _run(run))
+    return store_and_read(spark, df, _lake(spark, lake).silver_cards)
+
+
+def write_silver_users_job(spark: SparkSession, landing: str, lake: str | None = None,
+                           run: RunIdentity | None = None) -> DataFrame:
+    df = silver_users(read_feed(spark, landing, USERS), _run(run))
+    return store_and_read(spark, df, _lake(spark, lake).silver_users)
+
+
+def write_silver_mcc_job(spark: SparkSession, landing: str, lake: str | None = None,
+                         run: RunIdentity | None = None) -> DataFrame:
+    """Writes the code table; fails before writing when the code files hold no code."""
+    df = silver_mcc(read_feed(spark, landing, MCC_DOCS), _run(run))
+    return store_and_read(spark, df, _lake(spark, lake).silver_mcc)
+
+
+def write_silver_fraud_labels_job(spark: SparkSession, landing: str, lake: str | None = None,
+                                  run: RunIdentity | None = None) -> DataFrame:
+    """Writes the label table; fails before writing when no label entry comes out."""
+    docs = read_feed(spark, landing, LABEL_DOCS)
+    require_non_empty(label_entries(docs), "fraud label files")
+    return store_and_read(spark, silver_fraud_labels(docs, _run(run)), _lake(spark, lake).silver_fraud_labels)
+
+
 def raw_to_silver_job(spark: SparkSession, landing: str, lake: str | None = None,
                       run: RunIdentity | None = None) -> DataFrame:
     feeds = {n: read_feed(spark, landing, n) for n in REQUIRED_COLUMNS}

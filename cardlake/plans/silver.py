@@ -18,9 +18,7 @@ from cardlake.operators.quality import (
 )
 from cardlake.operators.reshape import stamp_lineage
 from cardlake.plans.conform import (
-    CARD_OUTPUT,
     TRANSACTION_OUTPUT,
-    USER_OUTPUT,
     conform_cards,
     conform_transactions,
     conform_users,
@@ -115,7 +113,7 @@ def silver_fraud_labels_job(spark: SparkSession, landing: str, run: RunIdentity
 
 
 __all__ = [
-    "CARD_OUTPUT", "TRANSACTION_OUTPUT", "USER_OUTPUT", "TRANSACTION_PARTITIONS",
+    "TRANSACTION_OUTPUT", "TRANSACTION_PARTITIONS", "rejected_rows", "valid_rows",
     "validated_transactions", "valid_transactions", "dedup_transactions", "silver_transactions",
     "transaction_quarantine", "silver_cards", "silver_users", "silver_mcc", "silver_fraud_labels",
     "silver_transactions_job", "transaction_quarantine_job", "silver_cards_job", "silver_users_job",

@@ -2,7 +2,7 @@
 
 import pytest
 
-from cardlake.plans import gold, reports, silver
+from cardlake.plans import gold, jobs, reports, silver
 from cardlake.plans import silver_sql
 from conftest import assert_same_rows
 
@@ -14,6 +14,13 @@ CASES = [
     (silver.silver_mcc_job, silver_sql.SILVER_MCC),
     (silver.silver_fraud_labels_job, silver_sql.SILVER_FRAUD_LABELS),
     (gold.gold_fraud_analytics_job, silver_sql.GOLD_FRAUD_ANALYTICS),
+    (jobs.write_silver_transactions_job, silver_sql.SILVER_TRANSACTIONS),
+    (jobs.write_transaction_quarantine_job, silver_sql.TRANSACTION_QUARANTINE),
+    (jobs.write_silver_cards_job, silver_sql.SILVER_CARDS),
+    (jobs.write_silver_users_job, silver_sql.SILVER_USERS),
+    (jobs.write_silver_mcc_job, silver_sql.SILVER_MCC),
+    (jobs.write_silver_fraud_labels_job, silver_sql.SILVER_FRAUD_LABELS),
+    (jobs.gold_fraud_analytics_job, silver_sql.GOLD_FRAUD_ANALYTICS),
 ]
 
 
