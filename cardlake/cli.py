@@ -13,10 +13,8 @@ from __future__ import annotations
 import argparse
 import sys
 
-from pyspark.sql import SparkSession
-
 from cardlake.plans import jobs
-from cardlake.session import RunIdentity
+from cardlake.session import RunIdentity, cluster_session
 
 
 def _run(args: argparse.Namespace) -> RunIdentity:
@@ -42,7 +40,7 @@ def main(argv: list[str] | None = None) -> int:
         if name == "refresh":
             p.add_argument("--database", default=jobs.DEFAULT_DATABASE)
     args = parser.parse_args(argv)
-    spark = SparkSession.builder.appName(f"cardlake-{args.command}").getOrCreate()
+    spark = cluster_session(f"cardlake-{args.command}")
     run = _run(args)
     if args.command == "raw-to-silver":
         out = jobs.raw_to_silver_job(spark, args.landing, args.lake, run)

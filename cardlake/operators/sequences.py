@@ -96,3 +96,38 @@ def trailing_window_sums(df: DataFrame, key: str, ts: str, window_micros: int,
     w = Window.partitionBy(key, "__b").orderBy("__us").rangeBetween(lower, upper)
     out = both.withColumns({name: expr.over(w) for name, expr in measures.items()})
     return out.where("__native").drop("__us", "__b", "__native")
+
+
+def session_starts(df: DataFrame, key: str, ts: str, tie: str, gap_micros: int, bucket_micros: int,
+                   name: str = "session_start") -> DataFrame:
+    """Adds ``name``: the start of the row's session, sessions being runs of a key's rows
+    ordered by (``ts``, ``tie``) with no quiet gap longer than ``gap_micros``.
+
+    Rows are grouped by (key, time bucket).  Inside a bucket, starts after the first
+    row are found with a lag and carried forward with a running maximum.  One
+    bucket-level pass then decides whether each bucket's first row starts a session
+    (its gap to the previous bucket's last row) and which start is in effect on
+    entry, so a busy key is split by bucket and only one small row per bucket
+    crosses between them.
+    """
+    us = F.unix_micros(F.col(ts))
+    d = df.withColumns({"__b": F.floor(us / F.lit(bucket_micros)).cast("bigint"), "__us": us})
+    inner = Window.partitionBy(key, "__b").orderBy("__us", tie)
+    prev = F.lag("__us").over(inner)
+    d = d.withColumn("__start_in", F.when(prev.isNotNull() & (F.col("__us") - prev > F.lit(gap_micros)), F.col(ts)))
+    upto = inner.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    d = d.withColumn("__run", F.max("__start_in").over(upto))
+    buckets = d.groupBy(key, "__b").agg(
+        F.min("__us").alias("__first_us"), F.min(F.col(ts)).alias("__first_ts"),
+        F.max("__us").alias("__last_us"), F.max("__start_in").alias("__last_start_in"))
+    across = Window.partitionBy(key).orderBy("__b")
+    prev_last = F.lag("__last_us").over(across)
+    first_starts = prev_last.isNull() | (F.col("__first_us") - prev_last > F.lit(gap_micros))
+    buckets = buckets.withColumn("__first_starts", first_starts)
+    latest = F.coalesce(F.col("__last_start_in"), F.when(F.col("__first_starts"), F.col("__first_ts")))
+    carried = F.last(latest, ignorenulls=True).over(across.rowsBetween(Window.unboundedPreceding, -1))
+    entry = F.when(F.col("__first_starts"), F.col("__first_ts")).otherwise(carried)
+    buckets = buckets.select(F.col(key).alias("__ck"), F.col("__b").alias("__cb"), entry.alias("__entry"))
+    j = d.join(buckets, F.col(key).eqNullSafe(F.col("__ck")) & (F.col("__b") == F.col("__cb")), "left")
+    return j.withColumn(name, F.coalesce(F.col("__run"), F.col("__entry"))).drop(
+        "__b", "__us", "__start_in", "__run", "__ck", "__cb", "__entry")

@@ -13,7 +13,7 @@ from cardlake.operators.sequences import (
     MICROS_PER_DAY,
     MICROS_PER_SECOND,
     previous_in_sequence,
-    running_max_in_sequence,
+    session_starts,
     time_bucket,
     trailing_window_sums,
 )
@@ -49,13 +49,8 @@ def time_since_previous_transaction(tx: DataFrame) -> DataFrame:
 def card_sessions(tx: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Sessions of each card's transactions separated by more than ``gap_minutes`` of quiet."""
     d = tx.select("transaction_id", "card_id", "transaction_timestamp", "amount", "merchant_id")
-    bucket = time_bucket(F.col("transaction_timestamp"), MICROS_PER_DAY)
-    order = ["transaction_timestamp", "transaction_id"]
-    d = previous_in_sequence(d, "card_id", order, bucket, ["transaction_timestamp"])
-    gap = F.unix_micros("transaction_timestamp") - F.unix_micros("previous_transaction_timestamp")
-    starts = F.col("previous_transaction_timestamp").isNull() | (gap > F.lit(gap_minutes * 60 * MICROS_PER_SECOND))
-    d = running_max_in_sequence(d, "card_id", order, bucket,
-                                F.when(starts, F.col("transaction_timestamp")), "session_start")
+    d = session_starts(d, "card_id", "transaction_timestamp", "transaction_id",
+                       gap_minutes * 60 * MICROS_PER_SECOND, MICROS_PER_DAY)
     return d.groupBy("card_id", "session_start").agg(
         F.max("transaction_timestamp").alias("session_end"),
         F.count(F.lit(1)).alias("transactions"),

@@ -67,14 +67,14 @@ def _run_to_end(query) -> None:
         raise query.exception()
 
 
-def _start(df: DataFrame, checkpoint: str, handler: Callable[[DataFrame, int], None], name: str):
+def _start(df: DataFrame, checkpoint: str, handler: Callable[[DataFrame, int], None]):
     """Starts a query that processes everything landed so far and then stops.
 
     Scheduling it periodically (or switching the trigger to a processing interval)
     gives a continuously maintained sink; the checkpoint makes each start resume.
     """
     return (df.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-            .queryName(name).foreachBatch(handler).trigger(availableNow=True).start())
+            .foreachBatch(handler).trigger(availableNow=True).start())
 
 
 def streaming_silver_transactions(spark: SparkSession, source: str, sink: str, quarantine: str,
@@ -92,7 +92,7 @@ def streaming_silver_transactions(spark: SparkSession, source: str, sink: str, q
         rows = batch.select(*TRANSACTION_OUTPUT)
         replace_keys(spark, sink, ["transaction_id"], rows.select("transaction_id"), rows)
 
-    silver_q = _start(surviving_lines(lines), join_path(checkpoint, "silver"), upsert, "silver_transactions")
+    silver_q = _start(surviving_lines(lines), join_path(checkpoint, "silver"), upsert)
     rejected = rejected_rows(validated_transactions(lines))
     quarantine_q = (rejected.writeStream.format("parquet").option("path", quarantine)
                     .option("checkpointLocation", join_path(checkpoint, "quarantine")).outputMode("append")
@@ -116,7 +116,7 @@ def streaming_fraud_labels(spark: SparkSession, source: str, sink: str, checkpoi
     def upsert(batch: DataFrame, batch_id: int) -> None:
         replace_keys(spark, sink, ["transaction_id"], batch.select("transaction_id"), batch)
 
-    _run_to_end(_start(labels, checkpoint, upsert, "fraud_labels"))
+    _run_to_end(_start(labels, checkpoint, upsert))
     return read_store(spark, sink, StructType.fromDDL("transaction_id bigint, is_fraud boolean")).select(
         "transaction_id", "is_fraud")
 
@@ -150,7 +150,7 @@ def _delta_job(spark: SparkSession, source: str, store: str, aggregate: str, che
             _mark_applied(spark, aggregate, batch_id)
         replace_keys(spark, store, ["transaction_id"], new.select("transaction_id"), new)
 
-    _run_to_end(_start(surviving_lines(lines), checkpoint, apply, "delta_" + aggregate.rsplit("/", 1)[-1]))
+    _run_to_end(_start(surviving_lines(lines), checkpoint, apply))
 
 
 def streaming_hourly_mcc_spend(spark: SparkSession, source: str, store: str, aggregate: str, checkpoint: str,
@@ -217,7 +217,7 @@ def streaming_dark_web_alerts(spark: SparkSession, source: str, cards: DataFrame
         rows = batch.select(*cols).join(flagged, "card_id", "left_semi").select(*cols)
         replace_keys(spark, sink, ["transaction_id"], batch.select("transaction_id"), rows)
 
-    _run_to_end(_start(surviving_lines(lines), checkpoint, upsert, "dark_web_alerts"))
+    _run_to_end(_start(surviving_lines(lines), checkpoint, upsert))
     return read_store(spark, sink, _silver_schema(spark, cols)).select(*cols)
 
 

@@ -14,6 +14,7 @@ from cardlake.operators.sequences import (
     MICROS_PER_DAY,
     previous_in_sequence,
     running_max_in_sequence,
+    session_starts,
     time_bucket,
     trailing_window_sums,
 )
@@ -59,6 +60,25 @@ def test_running_max_matches_window(spark):
     assert sorted(got.select("id", "m").collect()) == sorted(want.collect())
 
 
+def test_session_starts_match_brute_force(spark):
+    rows = made_up_events()
+    df = spark.createDataFrame(rows, "id long, card long, ts timestamp, amount long, state string")
+    gap = 6 * 3600
+    got = {r.id: r.s for r in session_starts(df, "card", "ts", "id", gap * 1_000_000, MICROS_PER_DAY, "s").collect()}
+    want = {}
+    by_card = {}
+    for r in sorted(rows, key=lambda r: (r[1], r[2], r[0])):
+        by_card.setdefault(r[1], []).append(r)
+    for seq in by_card.values():
+        start, last = None, None
+        for i, c, t, a, st in seq:
+            if last is None or (t - last).total_seconds() > gap:
+                start = t
+            want[i] = start
+            last = t
+    assert got == want
+
+
 def test_trailing_sums_match_brute_force(spark):
     rows = made_up_events()
     df = spark.createDataFrame(rows, "id long, card long, ts timestamp, amount long, state string")

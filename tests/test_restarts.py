@@ -182,3 +182,12 @@ def test_streamed_aggregates_follow_replaced_lines(spark, small, tmp_path):
         F.count("*").alias("transactions"), F.sum("amount").cast("decimal(28,2)").alias("total_amount"),
         F.count_if(F.col("amount") < 0).alias("refund_count"))
     assert rows(out) == rows(want)
+
+
+def test_jobs_run_twice_in_one_session(spark, small):
+    first = rows(jobs.customer_card_analysis_job(spark, small))
+    assert rows(jobs.customer_card_analysis_job(spark, small)) == first
+    labels = rows(streaming.streaming_fraud_labels_job(spark, small))
+    assert rows(streaming.streaming_fraud_labels_job(spark, small)) == labels
+    registered = rows(jobs.catalog_register_job(spark, small))
+    assert rows(jobs.catalog_register_job(spark, small)) == registered
