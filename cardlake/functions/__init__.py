@@ -12,6 +12,7 @@ from cardlake.functions.parse import (
     lenient_int,
     lenient_long,
     lenient_double,
+    lenient_cast,
     trim_text,
     parse_month_year,
     parse_timestamp,
@@ -43,7 +44,7 @@ from cardlake.functions.aggregates import (
 
 __all__ = [
     "parse_currency", "parse_yes_no", "lenient_int", "lenient_long", "lenient_double",
-    "trim_text", "parse_month_year", "parse_timestamp", "parse_date_part", "date_parts",
+    "lenient_cast", "trim_text", "parse_month_year", "parse_timestamp", "parse_date_part", "date_parts",
     "utc_date", "parse_json_map", "parse_json_field_map", "mask_sha256", "mask_last_four",
     "band", "age_group", "credit_score_band", "debt_to_income", "flag_transaction_error",
     "flag_card_present", "CARD_PRESENT_METHODS", "VALID_METHODS", "ONLINE_METHOD",

@@ -69,6 +69,21 @@ def lenient_double(c: Column | str) -> Column:
     return F.when(t.rlike(DECIMAL_TEXT), t.try_cast("double"))
 
 
+def lenient_cast(c: Column | str, to: str, source_type: DataType | None = None) -> Column:
+    """Converts text to ``int``, ``bigint`` or ``double`` leniently, NULL on failure.
+
+    Integers keep the integer part of integer-like text; doubles accept plain
+    decimal text.  ZIP codes and other identifiers that look numeric stay text.
+    """
+    if to in ("int", "integer"):
+        return lenient_int(c, source_type)
+    if to in ("bigint", "long"):
+        return lenient_long(c, source_type)
+    if to == "double":
+        return lenient_double(c)
+    raise ValueError(f"unsupported lenient cast to {to}")
+
+
 def trim_text(c: Column | str) -> Column:
     """Removes surrounding spaces only; tabs and inner spacing stay, blank becomes ``""``."""
     return F.trim(_col(c))

@@ -25,6 +25,27 @@ HOLDER_ATTRIBUTES = ("age_group", "credit_score_band", "debt_to_income_ratio")
 GOLD_COLUMNS = TRANSACTION_OUTPUT + ("is_fraud", "mcc_description") + CARD_ATTRIBUTES + HOLDER_ATTRIBUTES
 
 
+def enrich_fraud(tx: DataFrame, labels: DataFrame) -> DataFrame:
+    """Adds ``is_fraud`` by transaction id; NULL when unlabelled.  Labels grow with the
+    facts, so this is a shuffled join that reuses the transaction-id partitioning."""
+    return left_enrich(tx, drop_lineage(labels), "transaction_id", ["is_fraud"])
+
+
+def enrich_merchant(tx: DataFrame, mcc: DataFrame) -> DataFrame:
+    """Adds ``mcc_description`` by code; the code table is broadcast after a size check."""
+    return left_enrich(tx, broadcast_if_small(drop_lineage(mcc)), "mcc", ["mcc_description"])
+
+
+def enrich_card(tx: DataFrame, cards: DataFrame) -> DataFrame:
+    """Adds the card attributes by card id."""
+    return left_enrich(tx, drop_lineage(cards), "card_id", list(CARD_ATTRIBUTES))
+
+
+def enrich_user(tx: DataFrame, users: DataFrame) -> DataFrame:
+    """Adds the holder's age group, credit band and debt-to-income ratio by client id."""
+    return left_enrich(tx, drop_lineage(users), "client_id", list(HOLDER_ATTRIBUTES))
+
+
 def gold_fraud_analytics(transactions: DataFrame, labels: DataFrame, mcc: DataFrame, cards: DataFrame,
                          users: DataFrame, run: RunIdentity) -> DataFrame:
     """Left-joins the silver dimensions onto silver transactions; one row per transaction.
@@ -35,10 +56,7 @@ def gold_fraud_analytics(transactions: DataFrame, labels: DataFrame, mcc: DataFr
     card or client is hot.
     """
     tx = drop_lineage(transactions).select(*TRANSACTION_OUTPUT)
-    out = left_enrich(tx, drop_lineage(labels), "transaction_id", ["is_fraud"])
-    out = left_enrich(out, broadcast_if_small(drop_lineage(mcc)), "mcc", ["mcc_description"])
-    out = left_enrich(out, drop_lineage(cards), "card_id", list(CARD_ATTRIBUTES))
-    out = left_enrich(out, drop_lineage(users), "client_id", list(HOLDER_ATTRIBUTES))
+    out = enrich_user(enrich_card(enrich_merchant(enrich_fraud(tx, labels), mcc), cards), users)
     return stamp_lineage(out.select(*GOLD_COLUMNS), run)
 
 

@@ -52,6 +52,16 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
+def scan_parquet_table(spark: SparkSession, name_or_path: str) -> DataFrame:
+    """A catalog table by name, or a (partitioned) Parquet location by path.
+
+    Partition columns are restored from the directory names either way.
+    """
+    if "/" not in name_or_path and spark.catalog.tableExists(name_or_path):
+        return spark.table(name_or_path)
+    return spark.read.parquet(name_or_path)
+
+
 def scan_csv_strings(spark: SparkSession, path: str) -> DataFrame:
     """Headed CSV with every column as text.
 
