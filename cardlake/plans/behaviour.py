@@ -84,8 +84,9 @@ def compromise_point_candidates(gold: DataFrame, days: int = 30) -> DataFrame:
                    .agg(F.min("transaction_timestamp").alias("first_fraud")))
     visits = (g.where(F.col("merchant_id").isNotNull() & ~F.coalesce(F.col("is_fraud"), F.lit(False)))
               .join(first_fraud, "card_id")
-              .where((F.col("transaction_timestamp") < F.col("first_fraud"))
-                     & (F.col("transaction_timestamp") >= F.col("first_fraud") - F.expr(f"INTERVAL {days} DAYS"))))
+              .where((F.unix_micros("transaction_timestamp") < F.unix_micros("first_fraud"))
+                     & (F.unix_micros("transaction_timestamp")
+                        >= F.unix_micros("first_fraud") - F.lit(days * MICROS_PER_DAY))))
     compromised = visits.groupBy("merchant_id").agg(F.count_distinct("card_id").alias("compromised_cards"))
     visiting = (g.where(F.col("merchant_id").isNotNull()).groupBy("merchant_id")
                 .agg(F.count_distinct("card_id").alias("visiting_cards")))

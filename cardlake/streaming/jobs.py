@@ -182,7 +182,8 @@ def streaming_card_velocity_alerts(spark: SparkSession, source: str, store: str,
     ``lateness_hours`` after the transaction time; later lines are dropped.
     """
     def contribution(rows: DataFrame) -> DataFrame:
-        on_time = F.col("first_landed_at") <= F.col("transaction_timestamp") + F.expr(f"INTERVAL {lateness_hours} HOURS")
+        on_time = (F.unix_micros("first_landed_at")
+                   <= F.unix_micros("transaction_timestamp") + F.lit(lateness_hours * 3_600_000_000))
         w = F.window("transaction_timestamp", f"{window_minutes} minutes")
         return rows.where(on_time).select(
             "card_id", w.start.alias("window_start"), F.lit(1).cast("bigint").alias("transaction_count"),
