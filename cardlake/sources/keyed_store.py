@@ -18,6 +18,8 @@ from cardlake.session import join_path
 from cardlake.sources.sinks import write_partition
 
 BUCKET = "bucket"
+# Hash buckets of a store.  An update rewrites every bucket it touches, so large
+# stores want about one bucket per gigabyte of stored rows.
 DEFAULT_BUCKETS = 64
 
 

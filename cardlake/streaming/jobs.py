@@ -26,7 +26,7 @@ from cardlake.operators.sequences import sort_key
 from cardlake.plans.conform import TRANSACTION_OUTPUT, label_entries
 from cardlake.plans.silver import rejected_rows, silver_cards, validated_transactions, valid_rows
 from cardlake.session import RunIdentity, join_path, shared_dir, work_dir
-from cardlake.sources.keyed_store import add_to_keys, read_store, replace_keys, table_exists
+from cardlake.sources.keyed_store import DEFAULT_BUCKETS, add_to_keys, read_store, replace_keys, table_exists
 from cardlake.sources.landing import CARDS, LABEL_DOCS, TRANSACTIONS, read_feed
 from cardlake.streaming.feeds import DOCUMENT_FEED_SCHEMA, TRANSACTION_FEED_SCHEMA, feed_glob, stream_feed
 
@@ -78,7 +78,8 @@ def _start(df: DataFrame, checkpoint: str, handler: Callable[[DataFrame, int], N
 
 
 def streaming_silver_transactions(spark: SparkSession, source: str, sink: str, quarantine: str,
-                                  checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:
+                                  checkpoint: str, max_files_per_trigger: int | None = None,
+                                  buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Streams landed transaction lines into a silver store and a quarantine.
 
     The silver store holds, per transaction id, the first valid line by the silver
@@ -90,7 +91,7 @@ def streaming_silver_transactions(spark: SparkSession, source: str, sink: str, q
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(*TRANSACTION_OUTPUT)
-        replace_keys(spark, sink, ["transaction_id"], rows.select("transaction_id"), rows)
+        replace_keys(spark, sink, ["transaction_id"], rows.select("transaction_id"), rows, buckets)
 
     silver_q = _start(surviving_lines(lines), join_path(checkpoint, "silver"), upsert)
     rejected = rejected_rows(validated_transactions(lines))
@@ -103,7 +104,7 @@ def streaming_silver_transactions(spark: SparkSession, source: str, sink: str, q
 
 
 def streaming_fraud_labels(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                           max_files_per_trigger: int | None = None) -> DataFrame:
+                           max_files_per_trigger: int | None = None, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Streams landed label files into a store of one label per transaction id.
 
     The state keeps the smallest label seen per id, so false beats true and both
@@ -114,7 +115,7 @@ def streaming_fraud_labels(spark: SparkSession, source: str, sink: str, checkpoi
     labels = label_entries(docs).groupBy("transaction_id").agg(F.min("is_fraud").alias("is_fraud"))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        replace_keys(spark, sink, ["transaction_id"], batch.select("transaction_id"), batch)
+        replace_keys(spark, sink, ["transaction_id"], batch.select("transaction_id"), batch, buckets)
 
     _run_to_end(_start(labels, checkpoint, upsert))
     return read_store(spark, sink, StructType.fromDDL("transaction_id bigint, is_fraud boolean")).select(
