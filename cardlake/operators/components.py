@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 
 from cardlake.session import shared_dir
 
-MAX_ROUNDS = 200
-
 
 def _both_directions(edges: DataFrame) -> DataFrame:
     e = edges.select("u", "v").where(F.col("u") != F.col("v"))
@@ -44,18 +42,14 @@ def connected_components(edges: DataFrame, checkpoint: bool = True) -> DataFrame
     """
     if checkpoint:
         shared_dir(edges.sparkSession)
-    e = _both_directions(edges)
-    if checkpoint:
-        e = e.checkpoint()
-    for _ in range(MAX_ROUNDS):
-        nxt = _small_star(_large_star(e))
+    e, before = _both_directions(edges), None
+    while True:
         if checkpoint:
-            nxt = nxt.checkpoint()
-        changed = nxt.exceptAll(e).limit(1).count() + e.exceptAll(nxt).limit(1).count()
-        e = nxt
-        if changed == 0:
+            e = e.checkpoint()
+        # Edges are distinct, so their number and the XOR of their hashes tell whether a round changed any.
+        now = e.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v"))).first()
+        if now == before:
             break
-    else:
-        raise RuntimeError("connected components did not converge")
+        e, before = _small_star(_large_star(e)), now
     m = e.groupBy("u").agg(F.min("v").alias("m"))
     return m.select(F.col("u").alias("node"), F.least("u", "m").alias("component"))
