@@ -15,6 +15,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardlake.llm.tables import store
+
 HEAD_CHARS = 16
 SLOTS = 1024
 
@@ -50,6 +52,7 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
             .agg(F.first("text").alias("text"), chosen("doc_id").alias("keep_id"), F.count("*").alias("size")))
     groups = (runs.select(F.sha2("text", 256).alias("text_sha256"), "keep_id", "size")
               .groupBy("text_sha256").agg(chosen("keep_id").alias("keep_id"), F.sum("size").alias("group_size")))
+    groups = store(groups, "text-groups")  # joined as a plain table, whose skewed partitions Spark can split
 
     return (rows.select("doc_id", F.sha2("text", 256).alias("text_sha256")).join(groups, "text_sha256")
             .select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),

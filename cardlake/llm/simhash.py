@@ -143,6 +143,7 @@ def simhash_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     prints = rows.groupBy("code").agg(F.min("doc_id").alias("node"))
     components = fingerprint_groups(prints.where("node IS NOT NULL"), max_bits)
     groups = prints.join(components, "node", "left").select("code", F.coalesce("component", "node").alias("component_id"))
+    groups = store(groups, "simhash-groups")  # joined as a plain table, whose skewed partitions Spark can split
     return rows.join(groups, "code").select("doc_id", F.lower(F.lpad(F.hex("code"), 16, "0")).alias("fingerprint"), "component_id")
 
 

@@ -103,6 +103,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = SITE_RU
     decided = (open_sets.select("tokens", F.explode("tokens").alias("token")).join(index, "token")
                .where(F.size(F.array_except("needs", "tokens")) == 0).groupBy("tokens")
                .agg(F.max(F.struct("confidence", F.size("needs").alias("size"), "support", "verdict", "needs")).alias("best")))
+    decided = store(decided, "url-verdicts")  # joined as a plain table, whose skewed partitions Spark can split
     return (judged.join(decided, "tokens", "left").select(
         "page_id", "host", "path", "rule",
         F.coalesce("by_rule", "best.verdict", F.lit(otherwise)).alias("verdict"),

@@ -210,6 +210,7 @@ def vector_links(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
               .join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
               .join(components, "node", "left")
               .select("vector", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"), F.coalesce("component", "node").alias("component")))
+    linked = store(linked, "vector-groups")  # joined as a plain table, whose skewed partitions Spark can split
     return rows.join(linked, "vector", "left").select(
         "vec_id", F.coalesce("links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component", "vec_id").alias("component_id"),
         F.col("vec_id").eqNullSafe(F.coalesce("component", "vec_id")).alias("kept"))
