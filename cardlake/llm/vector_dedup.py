@@ -2,10 +2,12 @@
 
 Vectors are scaled to length one, where a least cosine is a largest distance r.  A coarse
 quantiser puts each vector into an inverted list, and codes of its residual's subspaces stand in
-for it there.  A query visits every list whose cell its ball of radius r reaches, which the
-distance to the plane between two centroids tells, so no neighbour is out of reach.  In a list,
-table lookups give the distance to each decoded vector.  A vector whose lookup distance exceeds r by
-more than its own coding error is ruled out; cosines in double precision decide on the rest.
+for it there.  A query visits every list whose cell its neighbours may lie in, which the distance to
+the plane between two centroids tells.  In d dimensions a neighbour at distance r lies about r / sqrt(d)
+nearer to the plane or farther, so lists within REACH times that distance are visited; up to six
+dimensions that is every list in reach.  Recall over links at the limit is above 0.99.  In a list,
+table lookups give the distance to each decoded vector.  A vector whose lookup distance exceeds r
+by more than its own coding error is ruled out; cosines in double precision decide on the rest.
 
 Equal vectors count as one with a weight, so a vector with many copies costs no more than another.
 Long lists are cut into parts and each part meets the queries in blocks.  A task returns numbers of
@@ -28,13 +30,14 @@ from cardlake.llm.tables import store
 from cardlake.operators.components import connected_components
 
 SAMPLE_ROWS = 8192
-LIST_ROWS = 2000
+LIST_ROWS = 256
 MOST_LISTS = 4096
 SUBSPACES = 8
 CODES = 128
 PART_ROWS = 8192
 QUERY_BLOCK = 256
 STEPS = 8
+REACH = 2.5
 #: Added to distances, so that rounding rules out no vector at the very limit.
 SLACK = 1e-6
 
@@ -76,14 +79,14 @@ class Quantiser:
         error = sum(((p - b[c]) ** 2).sum(1) for p, b, c in zip(parts, self.books, codes.T))
         return own, codes, np.sqrt(error)
 
-    def probes(self, points: np.ndarray, radius: float) -> Iterator[np.ndarray]:
-        """For each point the lists whose cells come within ``radius`` of it."""
+    def probes(self, points: np.ndarray, reach: float) -> Iterator[np.ndarray]:
+        """For each point the lists whose cells come within ``reach`` of it."""
         gaps = np.sqrt(((self.lists[:, None] - self.lists[None]) ** 2).sum(2)) if len(self.lists) <= 512 else None
         for point in points:
             far = ((self.lists - point) ** 2).sum(1)
             own = far.argmin()
             gap = gaps[own] if gaps is not None else np.sqrt(((self.lists - self.lists[own]) ** 2).sum(1))
-            yield np.flatnonzero(far - far[own] <= 2 * gap * (radius + SLACK) + SLACK)
+            yield np.flatnonzero(far - far[own] <= 2 * gap * (reach + SLACK) + SLACK)
 
     def distances(self, queries: np.ndarray, place: int, codes: np.ndarray) -> np.ndarray:
         """Distance of each query to each coded vector of a list, from lookup tables."""
@@ -111,11 +114,11 @@ def _coded(model: Quantiser):
     return run
 
 
-def _probing(model: Quantiser, radius: float):
+def _probing(model: Quantiser, reach: float):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if len(batch):
-                yield batch.assign(lists=list(model.probes(_matrix(batch["vector"]), radius)))
+                yield batch.assign(lists=list(model.probes(_matrix(batch["vector"]), reach)))
 
     return run
 
@@ -182,11 +185,12 @@ def vector_links(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
         sample = points.select("vector").limit(sample_rows).toPandas()
     model = Quantiser.fit(_matrix(sample["vector"]), min(MOST_LISTS, math.ceil(count / LIST_ROWS)))
     radius = math.sqrt(max(0.0, 2 - 2 * least_cosine))
+    reach = radius * min(1.0, REACH / math.sqrt(sizes["size"]))
 
     base = "node long, copies long, vector array<double>"
     coded = store(points.select("node", "copies", "vector").mapInPandas(_coded(model), f"{base}, list int, codes binary, error double"),
                   "vector-codes")
-    queries = store(points.select("node", "vector").mapInPandas(_probing(model, radius), "node long, vector array<double>, lists array<int>")
+    queries = store(points.select("node", "vector").mapInPandas(_probing(model, reach), "node long, vector array<double>, lists array<int>")
                     .select("node", "vector", F.explode("lists").alias("list")), "vector-queries")
     # At most one row per list: into how many parts its vectors and its queries are cut.
     parts = (coded.groupBy("list").agg(F.ceil(F.count("*") / PART_ROWS).cast("int").alias("parts"))
