@@ -24,8 +24,10 @@ from pyspark.sql import functions as F
 
 SPACE = "▁"
 UNKNOWN = -1
+#: More than any number of pieces: a pair of ids makes one key.
+PAIR = 1 << 32
 #: Entries after which a worker's memory of words or piece pairs starts anew.
-KEPT_WORDS, KEPT_PAIRS = 300_000, 1_000_000
+KEPT_WORDS, KEPT_PAIRS = 900_000, 1_000_000
 
 
 class PieceModel:
@@ -60,7 +62,7 @@ class PieceModel:
         inside = any(re.search(f"[^{SPACE}]{SPACE}", name) for name in self.ids)
         self.words = re.compile("(?s).+" if inside else f"{SPACE}*[^{SPACE}]+|{SPACE}+")
         self.kept: dict[str, bytes] = {}
-        self.pairs: dict[tuple[int, int], bool] = {}
+        self.pairs: dict[int, bool] = {}
 
     def merged(self, text: str) -> list[str]:
         """Pieces of a short text, found by merging the best-scored neighbours, leftmost first."""
@@ -79,7 +81,7 @@ class PieceModel:
         if len(self.pairs) >= KEPT_PAIRS:
             self.pairs.clear()
         pieces = [self.names[i] for i in (left, right) if i != UNKNOWN]
-        answer = self.pairs[left, right] = self.merged("".join(pieces)) == pieces
+        answer = self.pairs[left * PAIR + right] = self.merged("".join(pieces)) == pieces
         return answer
 
     def encode_word(self, word: str) -> list[int]:
@@ -88,16 +90,17 @@ class PieceModel:
         size = [1] * (len(word) + 1)
         pairs, filled = self.pairs, 0
         for at, (piece, length) in self.matches.iter(word):
+            end = at + 1
+            if last[end] is not None:
+                continue
             while filled < at:  # characters outside the vocabulary end no piece
                 filled += 1
                 if last[filled] is None:
                     last[filled] = UNKNOWN
-            end = at + 1
-            if last[end] is None:
-                before = last[end - length]
-                fits = pairs.get((before, piece))
-                if fits or fits is None and self.compatible(before, piece):
-                    last[end], size[end] = piece, length
+            before = last[end - length]
+            fits = pairs.get(before * PAIR + piece)
+            if fits or fits is None and self.compatible(before, piece):
+                last[end], size[end] = piece, length
         ids: list[int] = []
         end = len(word)
         while end:
