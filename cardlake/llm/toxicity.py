@@ -30,6 +30,7 @@ LEAST_DOCUMENTS = 8
 LEAST_LOG_ODDS = 2.5
 STEPS = 60
 KEPT_WORDS = 500_000
+TEXTS_AT_ONCE = 500
 SCORES = "p_sum double, p_max double"
 
 
@@ -229,8 +230,10 @@ def _sums(model: ToxicityModel):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         emissions = _Emissions(model)
         for batch in batches:
-            out, _, _ = score_texts(batch["text"], emissions)
-            yield out.assign(toxic=batch["toxic"].values)[["toxic", "p_sum", "p_max"]]
+            for i in range(0, len(batch), TEXTS_AT_ONCE):
+                part = batch.iloc[i:i + TEXTS_AT_ONCE]
+                out, _, _ = score_texts(part["text"], emissions)
+                yield out.assign(toxic=part["toxic"].values)[["toxic", "p_sum", "p_max"]]
 
     return run
 
@@ -244,15 +247,19 @@ def toxicity(text, model: ToxicityModel, least: float = 0.5):
     @F.pandas_udf("score double, spans array<struct<start:int,end:int>>")
     def column(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         emissions = _Emissions(model)
-        for texts in batches:
-            sums, p, ends = score_texts(texts, emissions)
-            begins = np.r_[0, ends[:-1]]
-            spans = [[] for _ in range(len(texts))]
-            for i in np.flatnonzero(sums["p_max"].values >= least):
-                own = p[begins[i]:ends[i]] >= least
-                found = WORD.finditer(texts.iloc[i].lower())
-                spans[i] = [{"start": m.start(), "end": m.end()} for m, bad in zip(found, own) if bad]
-            yield pd.DataFrame({"score": model.document_score(sums["p_sum"].values, sums["p_max"].values), "spans": spans})
+        for batch in batches:
+            found = [scored(batch.iloc[i:i + TEXTS_AT_ONCE], emissions) for i in range(0, len(batch), TEXTS_AT_ONCE)]
+            yield pd.concat(found) if found else pd.DataFrame({"score": [], "spans": []})
+
+    def scored(texts: pd.Series, emissions: _Emissions) -> pd.DataFrame:
+        sums, p, ends = score_texts(texts, emissions)
+        begins = np.r_[0, ends[:-1]]
+        spans = [[] for _ in range(len(texts))]
+        for i in np.flatnonzero(sums["p_max"].values >= least):
+            own = p[begins[i]:ends[i]] >= least
+            words = WORD.finditer(texts.iloc[i].lower())
+            spans[i] = [{"start": m.start(), "end": m.end()} for m, bad in zip(words, own) if bad]
+        return pd.DataFrame({"score": model.document_score(sums["p_sum"].values, sums["p_max"].values), "spans": spans})
 
     return column(text)
 
