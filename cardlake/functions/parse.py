@@ -15,13 +15,13 @@ MONEY = DecimalType(18, 2)
 
 # Integer text: optional sign, digits, then an optional point with optional digits.
 # The integer part is kept, so "5411.0" and "12." are valid and "12.7" becomes 12.
-INTEGER_TEXT = r"^([+-]?[0-9]+)([.][0-9]*)?$"
+INTEGER_TEXT = r"^([+-]?[0-9]+)([.][0-9]*)?\z"
 # Plain decimal text for coordinates: no exponent, no words such as NaN.
-DECIMAL_TEXT = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\z"
 # Transaction time: a calendar date, optionally followed by a time after a space or T.
-TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2})?$"
+TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
 # Month and year of a card date: two-digit month 01 to 12, slash, four-digit year.
-MONTH_YEAR_TEXT = r"^(0[1-9]|1[0-2])/[0-9]{4}$"
+MONTH_YEAR_TEXT = r"^(0[1-9]|1[0-2])/[0-9]{4}\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -126,11 +126,21 @@ def date_parts(day: Column | str) -> tuple[Column, Column, Column]:
     return d, F.year(d), F.month(d)
 
 
+def _one_object(c: Column, kind: str) -> Column:
+    """A JSON document as the given type; NULL unless the whole text is one JSON object.
+
+    Inside brackets, text or further objects after the first make the document invalid
+    or longer, whereas a parser of single objects would not read on to see them.
+    """
+    found = F.from_json(F.concat(F.lit("["), c, F.lit("]")), f"array<{kind}>", {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
+    return F.when(F.rtrim(F.translate(c, "\r\n\t", "   ")).endswith("}") & (F.size(found) == 1), F.get(found, F.lit(0)))
+
+
 def parse_json_map(c: Column | str) -> Column:
     """A JSON object of string values as a map; malformed text gives a NULL map."""
-    return F.from_json(_col(c), "map<string,string>", {"mode": "PERMISSIVE"})
+    return _one_object(_col(c), "map<string,string>")
 
 
 def parse_json_field_map(c: Column | str, field: str) -> Column:
     """The string map held under one top-level field of a JSON document, or NULL."""
-    return F.from_json(_col(c), f"struct<`{field}`: map<string,string>>", {"mode": "PERMISSIVE"}).getField(field)
+    return _one_object(_col(c), f"struct<`{field}`: map<string,string>>").getField(field)

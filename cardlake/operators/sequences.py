@@ -51,7 +51,7 @@ def previous_in_sequence(df: DataFrame, key: str, order: Sequence[str], bucket:
     across = Window.partitionBy(key).orderBy(F.col("__b").desc() if descending else F.col("__b"))
     carry = last.withColumn("__carry", F.lag("__last").over(across)) \
         .select(F.col(key).alias("__ck"), F.col("__b").alias("__cb"), "__carry")
-    j = d.join(carry, (F.col(key).eqNullSafe(F.col("__ck"))) & (F.col("__b") == F.col("__cb")), "left")
+    j = d.join(carry, (F.col(key) == F.col("__ck")) & (F.col("__b") == F.col("__cb")), "left")
     prev = F.coalesce(F.col("__prev"), F.col("__carry"))
     out = j.withColumns({f"{prefix}{v}": prev.getField(v) for v in values})
     return out.drop("__b", "__k", "__p", "__prev", "__ck", "__cb", "__carry")
@@ -68,7 +68,7 @@ def running_max_in_sequence(df: DataFrame, key: str, order: Sequence[str], bucke
     before = Window.partitionBy(key).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
     carry = per_bucket.withColumn("__carry", F.max("__bm").over(before)) \
         .select(F.col(key).alias("__ck"), F.col("__b").alias("__cb"), "__carry")
-    j = d.join(carry, (F.col(key).eqNullSafe(F.col("__ck"))) & (F.col("__b") == F.col("__cb")), "left")
+    j = d.join(carry, (F.col(key) == F.col("__ck")) & (F.col("__b") == F.col("__cb")), "left")
     return j.withColumn(name, F.greatest("__run", "__carry")).drop(
         "__b", "__k", "__v", "__run", "__ck", "__cb", "__carry")
 
@@ -128,6 +128,6 @@ def session_starts(df: DataFrame, key: str, ts: str, tie: str, gap_micros: int,
     carried = F.last(latest, ignorenulls=True).over(across.rowsBetween(Window.unboundedPreceding, -1))
     entry = F.when(F.col("__first_starts"), F.col("__first_ts")).otherwise(carried)
     buckets = buckets.select(F.col(key).alias("__ck"), F.col("__b").alias("__cb"), entry.alias("__entry"))
-    j = d.join(buckets, F.col(key).eqNullSafe(F.col("__ck")) & (F.col("__b") == F.col("__cb")), "left")
+    j = d.join(buckets, (F.col(key) == F.col("__ck")) & (F.col("__b") == F.col("__cb")), "left")
     return j.withColumn(name, F.coalesce(F.col("__run"), F.col("__entry"))).drop(
         "__b", "__us", "__start_in", "__run", "__ck", "__cb", "__entry")

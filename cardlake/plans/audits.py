@@ -232,7 +232,7 @@ def orphan_labels(labels: DataFrame, raw: DataFrame, tx: DataFrame) -> DataFrame
 def dormant_cards(cards: DataFrame, tx: DataFrame) -> DataFrame:
     """Cards with an id that no silver transaction used."""
     return (cards.where(F.col("card_id").isNotNull())
-            .join(tx.select("card_id"), "card_id", "left_anti")
+            .join(tx.select("card_id").distinct(), "card_id", "left_anti")
             .select("card_id", "client_id", "card_brand", "card_type", "account_open_date", "card_on_dark_web"))
 
 

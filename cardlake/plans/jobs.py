@@ -34,6 +34,7 @@ from cardlake.plans.silver import (
 )
 from cardlake.session import RunIdentity, join_path, work_dir
 from cardlake.sources.catalog import TableLocation, catalog_register, ensure_database
+from cardlake.sources.keyed_store import table_exists
 from cardlake.sources.landing import CARDS, LABEL_DOCS, MCC_DOCS, TRANSACTIONS, USERS, feed_path, read_feed
 from cardlake.sources.sinks import write_parquet, write_partition
 
@@ -177,6 +178,7 @@ def end_to_end_refresh(spark: SparkSession, landing: str, lake: Lake, database:
     rest.  Returns the row counts written and the catalog registration report.
     """
     feeds = {n: read_feed(spark, landing, n) for n in REQUIRED_COLUMNS}
+    require_valid_raw_schemas(feeds, tuple(feeds))
     counts = raw_to_silver(spark, feeds, lake, run).collect()
     counts += fraud_labels_to_silver(spark, feeds[LABEL_DOCS], lake.silver_fraud_labels, run).collect()
     gold_rows = write_gold(spark, build_gold_from_lake(spark, lake, run), lake)
@@ -318,12 +320,15 @@ def customer_card_analysis_job(spark: SparkSession, landing: str, table: str = f
 
 def reprocess_month_job(spark: SparkSession, landing: str, year: int | None = None, month: int | None = None,
                         lake: str | None = None, run: RunIdentity | None = None) -> DataFrame:
-    """Writes silver transactions to a lake, then rebuilds one month (the latest one by default)."""
+    """Rebuilds one month of a lake's silver transactions, the latest by default; a lake without them gets all first."""
     lk, rn = _lake(spark, lake), _run(run)
     raw = read_feed(spark, landing, TRANSACTIONS)
     path = lk.silver_transactions
-    write_parquet(silver_transactions(raw, rn), path, TRANSACTION_PARTITIONS)
-    if year is None or month is None:
+    if (year is None) != (month is None):
+        raise ValueError("give both a year and a month, or neither")
+    if not table_exists(spark, path):
+        write_parquet(silver_transactions(raw, rn), path, TRANSACTION_PARTITIONS)
+    if year is None:
         latest = read_silver_transactions(spark, path).agg(
             F.max(F.struct("transaction_year", "transaction_month")).alias("m")).first()["m"]
         year, month = latest["transaction_year"], latest["transaction_month"]

@@ -83,6 +83,11 @@ def normalise(rows) -> list[tuple]:
     return sorted(out, key=repr)
 
 
+def rows_of(df) -> list:
+    """All rows of a DataFrame in an order of their own."""
+    return sorted(df.collect(), key=repr)
+
+
 def assert_same_rows(spark_df, sql: str, landing: str, columns=None):
     """The Spark result equals the DuckDB result as a multiset of rows."""
     cols = columns or spark_df.columns
