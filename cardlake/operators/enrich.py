@@ -7,21 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension broadcast to every task; larger ones take a shuffled join.
-BROADCAST_ROW_LIMIT = 100_000
-
-
-def broadcast_if_small(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Marks ``dim`` for broadcast only after counting that it has at most ``max_rows`` rows.
-
-    Beyond the bound the dimension is returned unmarked, so the planner falls back
-    to a shuffled join (adaptive execution can still broadcast by measured size).
-    The count reads at most ``max_rows + 1`` rows.
-    """
-    if dim.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(dim)
-    return dim
-
 
 def left_enrich(fact: DataFrame, dim: DataFrame, key: str, columns: Sequence[str],
                 prefix: str = "__dim_") -> DataFrame:

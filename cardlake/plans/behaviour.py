@@ -17,10 +17,10 @@ from cardlake.operators.sequences import (
     time_bucket,
     trailing_window_sums,
 )
-from cardlake.plans.gold import build_gold
+from cardlake.plans.gold import gold_with
 from cardlake.plans.silver import silver_cards, silver_transactions, silver_users
 from cardlake.session import RunIdentity
-from cardlake.sources.landing import CARDS, TRANSACTIONS, USERS, read_feed
+from cardlake.sources.landing import CARDS, LABEL_DOCS, TRANSACTIONS, USERS, read_feed
 
 THIRTY_DAYS = 30 * MICROS_PER_DAY
 
@@ -157,7 +157,7 @@ def duplicate_charge_detection_job(spark: SparkSession, landing: str, window_min
 
 
 def compromise_point_candidates_job(spark: SparkSession, landing: str) -> DataFrame:
-    return compromise_point_candidates(build_gold(spark, landing))
+    return compromise_point_candidates(gold_with(spark, landing, LABEL_DOCS))
 
 
 def identity_clusters_job(spark: SparkSession, landing: str) -> DataFrame:
@@ -168,4 +168,4 @@ def identity_clusters_job(spark: SparkSession, landing: str) -> DataFrame:
 
 def stratified_fraud_sample_job(spark: SparkSession, landing: str, fraction: float = 0.01,
                                 seed: int = 17) -> DataFrame:
-    return stratified_fraud_sample(build_gold(spark, landing), fraction, seed)
+    return stratified_fraud_sample(gold_with(spark, landing, LABEL_DOCS, CARDS), fraction, seed)

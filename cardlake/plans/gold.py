@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardlake.operators.enrich import broadcast_if_small, left_enrich
+from cardlake.operators.enrich import left_enrich
 from cardlake.operators.reshape import drop_lineage, stamp_lineage
 from cardlake.plans.conform import TRANSACTION_OUTPUT
 from cardlake.plans.silver import (
@@ -32,8 +32,8 @@ def enrich_fraud(tx: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def enrich_merchant(tx: DataFrame, mcc: DataFrame) -> DataFrame:
-    """Adds ``mcc_description`` by code; the code table is broadcast after a size check."""
-    return left_enrich(tx, broadcast_if_small(drop_lineage(mcc)), "mcc", ["mcc_description"])
+    """Adds ``mcc_description`` by code."""
+    return left_enrich(tx, drop_lineage(mcc), "mcc", ["mcc_description"])
 
 
 def enrich_card(tx: DataFrame, cards: DataFrame) -> DataFrame:
@@ -51,9 +51,8 @@ def gold_fraud_analytics(transactions: DataFrame, labels: DataFrame, mcc: DataFr
     """Left-joins the silver dimensions onto silver transactions; one row per transaction.
 
     The labels join reuses the transaction-id partitioning left by de-duplication,
-    the code table is broadcast after a size check, and cards and holders take
-    shuffled joins that adaptive execution may turn into broadcasts or split when a
-    card or client is hot.
+    and the other dimensions take joins that adaptive execution may turn into
+    broadcasts by measured size, or split when a card or client is hot.
     """
     tx = drop_lineage(transactions).select(*TRANSACTION_OUTPUT)
     out = enrich_user(enrich_card(enrich_merchant(enrich_fraud(tx, labels), mcc), cards), users)
@@ -73,5 +72,17 @@ def build_gold(spark: SparkSession, landing: str, run: RunIdentity | None = None
     )
 
 
+def gold_with(spark: SparkSession, landing: str, *feeds: str, run: RunIdentity | None = None) -> DataFrame:
+    """The gold columns that come from transactions and the named feeds; no other feed is read."""
+    run = run if run is not None else RunIdentity.replay()
+    joins = {LABEL_DOCS: (enrich_fraud, silver_fraud_labels), MCC_DOCS: (enrich_merchant, silver_mcc),
+             CARDS: (enrich_card, silver_cards), USERS: (enrich_user, silver_users)}
+    out = drop_lineage(silver_transactions(read_feed(spark, landing, TRANSACTIONS), run)).select(*TRANSACTION_OUTPUT)
+    for feed in feeds:
+        enrich, silver = joins[feed]
+        out = enrich(out, silver(read_feed(spark, landing, feed), run))
+    return out
+
+
 def gold_fraud_analytics_job(spark: SparkSession, landing: str, run: RunIdentity | None = None) -> DataFrame:
     return build_gold(spark, landing, run)

@@ -313,9 +313,9 @@ def catalog_schema_refresh_job(spark: SparkSession, landing: str, lake: str | No
 def customer_card_analysis_job(spark: SparkSession, landing: str, table: str = f"{DEFAULT_DATABASE}.customer_card_analysis",
                                location: str | None = None, run: RunIdentity | None = None) -> DataFrame:
     """The flagship report over gold, stored as a named Parquet table and returned as stored."""
-    from cardlake.plans.gold import build_gold
+    from cardlake.plans.gold import gold_with
     loc = location if location is not None else _lake(spark, None).report("customer_card_analysis")
-    return store_report(spark, customer_card_analysis(build_gold(spark, landing, _run(run))), table, loc)
+    return store_report(spark, customer_card_analysis(gold_with(spark, landing, LABEL_DOCS, CARDS, run=_run(run))), table, loc)
 
 
 def reprocess_month_job(spark: SparkSession, landing: str, year: int | None = None, month: int | None = None,

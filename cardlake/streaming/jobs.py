@@ -21,7 +21,6 @@ from pyspark.sql.types import StructType
 
 from cardlake.functions import ONLINE_METHOD
 from cardlake.functions.aggregates import TOTAL
-from cardlake.operators.enrich import broadcast_if_small
 from cardlake.operators.sequences import sort_key
 from cardlake.plans.conform import TRANSACTION_OUTPUT, label_entries
 from cardlake.plans.silver import rejected_rows, silver_cards, validated_transactions, valid_rows
@@ -210,7 +209,6 @@ def streaming_dark_web_alerts(spark: SparkSession, source: str, cards: DataFrame
     """
     shared_dir(spark)
     flagged = cards.where(F.col("card_on_dark_web") == F.lit(True)).select("card_id").distinct().checkpoint()
-    flagged = broadcast_if_small(flagged)
     lines = stream_feed(spark, source, TRANSACTION_FEED_SCHEMA, max_files_per_trigger)
     cols = ["transaction_id", "card_id", "client_id", "transaction_timestamp", "amount", "transaction_method",
             "merchant_id"]

@@ -50,3 +50,15 @@ def test_only_the_code_table_is_broadcast_by_hint(spark, small):
     gold = build_gold(spark, small, RUN)
     logical = gold._jdf.queryExecution().optimizedPlan().toString()
     assert logical.count("strategy=broadcast") == 1
+
+
+def test_reports_read_only_the_feeds_they_need(spark, small):
+    from cardlake.plans import reports
+
+    needed = {reports.fraud_distribution_job: {"card_txns", "fraud_docs"},
+              reports.fraud_rate_by_mcc_job: {"card_txns", "fraud_docs", "mcc_docs"},
+              reports.fraud_by_age_and_credit_band_job: {"card_txns", "fraud_docs", "cardholders"},
+              reports.customer_card_analysis_report: {"card_txns", "fraud_docs", "card_accounts"}}
+    for report, feeds in needed.items():
+        read = {path.rsplit("/", 1)[-1].removesuffix(".parquet") for path in report(spark, small).inputFiles()}
+        assert read == feeds
