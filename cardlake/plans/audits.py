@@ -6,7 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, TimestampType
 
 from cardlake.functions import conditional_count, utc_date
 from cardlake.operators.quality import missing_columns
@@ -98,6 +98,8 @@ def raw_null_profile(tables: dict[str, DataFrame]) -> DataFrame:
     for name, df in tables.items():
         cols = df.columns
         text = {f.name for f in df.schema.fields if isinstance(f.dataType, StringType)}
+        # Two instants may have one local text, in the hour that a clock change repeats.
+        instants = {f.name for f in df.schema.fields if isinstance(f.dataType, TimestampType)}
         counts = df.agg(F.count(F.lit(1)).alias("total_rows"), *[
             F.struct(F.count_if(F.col(f"`{c}`").isNull()).alias("n"),
                      (F.count_if(F.trim(F.col(f"`{c}`")) == F.lit("")) if c in text else F.lit(0).cast("bigint")).alias("b")
@@ -108,7 +110,7 @@ def raw_null_profile(tables: dict[str, DataFrame]) -> DataFrame:
         stats = stacked.select(F.lit(name).alias("table_name"), "s.column_name", "total_rows",
                                "s.null_count", "s.blank_count")
         values = df.select(F.explode(F.array(*[
-            F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").cast("string").alias("v")) for c in cols])).alias("p"))
+            F.struct(F.lit(c).alias("column_name"), (F.unix_micros(F.col(f"`{c}`")) if c in instants else F.col(f"`{c}`")).cast("string").alias("v")) for c in cols])).alias("p"))
         distinct = (values.where(F.col("p.v").isNotNull()).select("p.column_name", "p.v").distinct()
                     .groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_count")))
         parts.append(stats.join(distinct, "column_name", "left")
