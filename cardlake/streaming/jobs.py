@@ -1,14 +1,14 @@
 """Streaming jobs.  Each keeps its state in a checkpoint folder, so a stopped job
 restarted on the same folders resumes where it stopped, losing and repeating
-nothing.
+nothing.  A job's stores belong to its checkpoint: start both anew or neither.
 
 De-duplication state lives in Spark's state store: a streaming aggregation keeps,
 per transaction id, the first valid line by the silver order and the earliest
 landing time.  In update mode every micro-batch hands the changed ids to
-``foreachBatch``, which applies them to keyed Parquet stores (see
+``foreachBatch``, which adds them to a keyed store under the batch's number (see
 :mod:`cardlake.sources.keyed_store`).  Aggregates that depend on the surviving line
-are kept exact by adding the new line's contribution and subtracting the one it
-replaced; a marker per applied batch makes a replayed batch a no-op.
+are kept exact by storing, per batch, the new lines' contribution less that of the
+lines they replaced.
 """
 
 from __future__ import annotations
@@ -25,29 +25,10 @@ from cardlake.operators.sequences import sort_key
 from cardlake.plans.conform import TRANSACTION_OUTPUT, label_entries
 from cardlake.plans.silver import rejected_rows, silver_cards, validated_transactions, valid_rows
 from cardlake.session import RunIdentity, join_path, shared_dir, work_dir
-from cardlake.sources.keyed_store import DEFAULT_BUCKETS, add_to_keys, read_store, replace_keys, table_exists
+from cardlake.sources.keyed_store import DEFAULT_BUCKETS, KeyedStore
 from cardlake.sources.landing import CARDS, LABEL_DOCS, TRANSACTIONS, read_feed
 from cardlake.streaming.feeds import DOCUMENT_FEED_SCHEMA, TRANSACTION_FEED_SCHEMA, feed_glob, stream_feed
 
-APPLIED = "_applied"
-
-
-def _marker(spark: SparkSession, path: str, batch_id: int) -> tuple[object, object]:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(join_path(path, APPLIED, f"batch-{batch_id:09d}"))
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def _applied(spark: SparkSession, path: str, batch_id: int) -> bool:
-    fs, p = _marker(spark, path, batch_id)
-    return fs.exists(p)
-
-
-def _mark_applied(spark: SparkSession, path: str, batch_id: int) -> None:
-    fs, p = _marker(spark, path, batch_id)
-    fs.create(p, True).close()
-
-
 def surviving_lines(lines: DataFrame) -> DataFrame:
     """Streaming state: per transaction id, the first valid line and the earliest landing.
 
@@ -55,9 +36,9 @@ def surviving_lines(lines: DataFrame) -> DataFrame:
     """
     valid = valid_rows(validated_transactions(lines, keep=("landed_at",)))
     others = TRANSACTION_OUTPUT[1:]
-    best = F.min(F.struct(sort_key(others).alias("k"), *[F.col(c) for c in others])).alias("best")
-    agg = valid.groupBy("transaction_id").agg(best, F.min("landed_at").alias("first_landed_at"))
-    return agg.select("transaction_id", *[F.col(f"best.{c}").alias(c) for c in others], "first_landed_at")
+    # The sort key holds every column, so the state needs no other copy of them.
+    agg = valid.groupBy("transaction_id").agg(F.min(sort_key(others)).alias("best"), F.min("landed_at").alias("first_landed_at"))
+    return agg.select("transaction_id", *[F.col(f"best.v{i}").alias(c) for i, c in enumerate(others)], "first_landed_at")
 
 
 def _run_to_end(query) -> None:
@@ -88,18 +69,15 @@ def streaming_silver_transactions(spark: SparkSession, source: str, sink: str, q
     shared_dir(spark)
     lines = stream_feed(spark, source, TRANSACTION_FEED_SCHEMA, max_files_per_trigger)
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*TRANSACTION_OUTPUT)
-        replace_keys(spark, sink, ["transaction_id"], rows.select("transaction_id"), rows, buckets)
-
-    silver_q = _start(surviving_lines(lines), join_path(checkpoint, "silver"), upsert)
+    silver = KeyedStore(sink, ("transaction_id",), _silver_schema(spark), buckets=buckets)
+    silver_q = _start(surviving_lines(lines), join_path(checkpoint, "silver"), lambda batch, number: silver.add(spark, number, batch))
     rejected = rejected_rows(validated_transactions(lines))
     quarantine_q = (rejected.writeStream.format("parquet").option("path", quarantine)
                     .option("checkpointLocation", join_path(checkpoint, "quarantine")).outputMode("append")
                     .trigger(availableNow=True).start())
     _run_to_end(silver_q)
     _run_to_end(quarantine_q)
-    return read_store(spark, sink, _silver_schema(spark)).select(*TRANSACTION_OUTPUT)
+    return silver.rows(spark)
 
 
 def streaming_fraud_labels(spark: SparkSession, source: str, sink: str, checkpoint: str,
@@ -112,49 +90,36 @@ def streaming_fraud_labels(spark: SparkSession, source: str, sink: str, checkpoi
     shared_dir(spark)
     docs = stream_feed(spark, source, DOCUMENT_FEED_SCHEMA, max_files_per_trigger)
     labels = label_entries(docs).groupBy("transaction_id").agg(F.min("is_fraud").alias("is_fraud"))
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        replace_keys(spark, sink, ["transaction_id"], batch.select("transaction_id"), batch, buckets)
-
-    _run_to_end(_start(labels, checkpoint, upsert))
-    return read_store(spark, sink, StructType.fromDDL("transaction_id bigint, is_fraud boolean")).select(
-        "transaction_id", "is_fraud")
+    store = KeyedStore(sink, ("transaction_id",), StructType.fromDDL("transaction_id bigint, is_fraud boolean"), buckets=buckets)
+    _run_to_end(_start(labels, checkpoint, lambda batch, number: store.add(spark, number, batch)))
+    return store.rows(spark)
 
 
-def _delta_job(spark: SparkSession, source: str, store: str, aggregate: str, checkpoint: str,
-               contribution: Callable[[DataFrame], DataFrame], keys: list[str], measures: list[str],
-               count: str, max_files_per_trigger: int | None) -> None:
-    """Keeps ``aggregate`` equal to the sum of ``contribution`` over surviving lines.
+def _delta_job(spark: SparkSession, source: str, store: str, aggregate: KeyedStore, checkpoint: str,
+               contribution: Callable[[DataFrame], DataFrame], max_files_per_trigger: int | None) -> DataFrame:
+    """Keeps ``aggregate`` equal to the sum of ``contribution`` over surviving lines, and returns it.
 
-    Per micro-batch: the previous survivors of the changed ids are read from
-    ``store``; their contributions are subtracted and the new ones added; then the
-    survivors are replaced.  The aggregate records each applied batch id, so a
-    batch replayed after a failure between the two writes is not added twice.
+    Per micro-batch, the new survivors go to ``store``.  The survivors that they replace are read as
+    they were before the batch, so a batch that runs again after a stop finds the same difference.
     """
     shared_dir(spark)
     lines = stream_feed(spark, source, TRANSACTION_FEED_SCHEMA, max_files_per_trigger)
-    cols = [*TRANSACTION_OUTPUT, "first_landed_at"]
+    survivors = KeyedStore(store, ("transaction_id",), StructType(_silver_schema(spark).fields).add("first_landed_at", "timestamp"),
+                           buckets=aggregate.buckets)
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        new = batch.select(*cols).checkpoint()
-        if not _applied(spark, aggregate, batch_id):
-            if table_exists(spark, store):
-                old = read_store(spark, store).join(new.select("transaction_id"), "transaction_id", "left_semi")
-            else:
-                old = spark.createDataFrame([], new.schema)
-            plus = contribution(new).withColumn("__sign", F.lit(1))
-            minus = contribution(old).withColumn("__sign", F.lit(-1))
-            both = plus.unionByName(minus)
-            deltas = both.groupBy(*keys).agg(*[F.sum(F.col(m) * F.col("__sign")).alias(m) for m in measures])
-            add_to_keys(spark, aggregate, keys, deltas, measures, count=count)
-            _mark_applied(spark, aggregate, batch_id)
-        replace_keys(spark, store, ["transaction_id"], new.select("transaction_id"), new)
+    def apply(batch: DataFrame, number: int) -> None:
+        new = survivors.add(spark, number, batch)
+        old = survivors.rows(spark, before=number, like=new)
+        both = contribution(new).withColumn("__sign", F.lit(1)).unionByName(contribution(old).withColumn("__sign", F.lit(-1)))
+        aggregate.add(spark, number, both.groupBy(*aggregate.keys).agg(
+            *[F.sum(F.col(m) * F.col("__sign")).alias(m) for m in aggregate.sums]))
 
     _run_to_end(_start(surviving_lines(lines), checkpoint, apply))
+    return aggregate.rows(spark)
 
 
 def streaming_hourly_mcc_spend(spark: SparkSession, source: str, store: str, aggregate: str, checkpoint: str,
-                               max_files_per_trigger: int | None = None) -> DataFrame:
+                               max_files_per_trigger: int | None = None, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Hourly transactions, amount and refunds per merchant category over surviving lines.
 
     No line is dropped for lateness: a line landing months late still updates its hour.
@@ -165,17 +130,15 @@ def streaming_hourly_mcc_spend(spark: SparkSession, source: str, store: str, agg
                            F.col("amount").cast(TOTAL).alias("total_amount"),
                            (F.col("amount") < 0).cast("bigint").alias("refund_count"))
 
-    _delta_job(spark, source, store, aggregate, checkpoint, contribution, ["window_start", "mcc"],
-               ["transactions", "total_amount", "refund_count"], "transactions", max_files_per_trigger)
-    out = read_store(spark, aggregate, StructType.fromDDL(
-        "window_start timestamp, mcc int, transactions bigint, total_amount decimal(28,2), refund_count bigint"))
-    return out.select("window_start", "mcc", "transactions", F.col("total_amount").cast(TOTAL).alias("total_amount"),
-                      "refund_count")
+    sums = KeyedStore(aggregate, ("window_start", "mcc"), StructType.fromDDL(
+        f"window_start timestamp, mcc int, transactions bigint, total_amount {TOTAL.simpleString()}, refund_count bigint"),
+        ("transactions", "total_amount", "refund_count"), buckets)
+    return _delta_job(spark, source, store, sums, checkpoint, contribution, max_files_per_trigger).where("transactions != 0")
 
 
 def streaming_card_velocity_alerts(spark: SparkSession, source: str, store: str, aggregate: str, checkpoint: str,
                                    window_minutes: int = 60, threshold: int = 4, lateness_hours: int = 24,
-                                   max_files_per_trigger: int | None = None) -> DataFrame:
+                                   max_files_per_trigger: int | None = None, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Cards used at least ``threshold`` times in a tumbling window of ``window_minutes``.
 
     A surviving line counts only when its transaction's earliest landing is at most
@@ -190,22 +153,20 @@ def streaming_card_velocity_alerts(spark: SparkSession, source: str, store: str,
             F.col("amount").cast(TOTAL).alias("total_amount"),
             (F.col("transaction_method") == F.lit(ONLINE_METHOD)).cast("bigint").alias("online_count"))
 
-    _delta_job(spark, source, store, aggregate, checkpoint, contribution, ["card_id", "window_start"],
-               ["transaction_count", "total_amount", "online_count"], "transaction_count", max_files_per_trigger)
-    out = read_store(spark, aggregate, StructType.fromDDL(
-        "card_id bigint, window_start timestamp, transaction_count bigint, total_amount decimal(28,2), "
-        "online_count bigint")).where(F.col("transaction_count") >= threshold)
-    return out.select("card_id", "window_start", "transaction_count",
-                      F.col("total_amount").cast(TOTAL).alias("total_amount"), "online_count")
+    sums = KeyedStore(aggregate, ("card_id", "window_start"), StructType.fromDDL(
+        f"card_id bigint, window_start timestamp, transaction_count bigint, total_amount {TOTAL.simpleString()}, online_count bigint"),
+        ("transaction_count", "total_amount", "online_count"), buckets)
+    return _delta_job(spark, source, store, sums, checkpoint, contribution, max_files_per_trigger).where(
+        F.col("transaction_count") >= threshold)
 
 
 def streaming_dark_web_alerts(spark: SparkSession, source: str, cards: DataFrame, sink: str, checkpoint: str,
-                              max_files_per_trigger: int | None = None) -> DataFrame:
+                              max_files_per_trigger: int | None = None, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Surviving transactions on cards flagged as seen on the dark web.
 
     The card table is built once before the stream starts and joined to every
-    micro-batch; it is broadcast only after a size check.  When a transaction's
-    surviving line changes card, its alert follows.
+    micro-batch.  When a transaction's surviving line changes card, its alert
+    follows: a row with ``alert`` false takes a stored alert back.
     """
     shared_dir(spark)
     flagged = cards.where(F.col("card_on_dark_web") == F.lit(True)).select("card_id").distinct().checkpoint()
@@ -213,12 +174,17 @@ def streaming_dark_web_alerts(spark: SparkSession, source: str, cards: DataFrame
     cols = ["transaction_id", "card_id", "client_id", "transaction_timestamp", "amount", "transaction_method",
             "merchant_id"]
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*cols).join(flagged, "card_id", "left_semi").select(*cols)
-        replace_keys(spark, sink, ["transaction_id"], batch.select("transaction_id"), rows)
+    alerts = KeyedStore(sink, ("transaction_id",), StructType(_silver_schema(spark, cols).fields).add("alert", "boolean"), buckets=buckets)
+
+    def update(batch: DataFrame, number: int) -> None:
+        new = batch.select(*cols).checkpoint()
+        raised = new.join(flagged, "card_id", "left_semi").select(*cols, F.lit(True).alias("alert"))
+        cleared = new.join(flagged, "card_id", "left_anti")
+        withdrawn = alerts.rows(spark, before=number, like=cleared).where("alert").withColumn("alert", F.lit(False))
+        alerts.add(spark, number, raised.unionByName(withdrawn))
 
-    _run_to_end(_start(surviving_lines(lines), checkpoint, upsert))
-    return read_store(spark, sink, _silver_schema(spark, cols)).select(*cols)
+    _run_to_end(_start(surviving_lines(lines), checkpoint, update))
+    return alerts.rows(spark).where("alert").select(*cols)
 
 
 def _silver_schema(spark: SparkSession, cols: list[str] | tuple[str, ...] = TRANSACTION_OUTPUT) -> StructType:
