@@ -13,6 +13,8 @@ from __future__ import annotations
 
 import os
 import re
+import struct
+from collections.abc import Callable
 from functools import lru_cache
 
 import ahocorasick
@@ -24,12 +26,24 @@ from pyspark.sql import functions as F
 
 SPACE = "▁"
 UNKNOWN = -1
-#: More than any number of pieces: a pair of ids makes one key.
-PAIR = 1 << 32
 #: Entries after which a worker's memory of words or piece pairs starts anew.
 KEPT_WORDS, KEPT_PAIRS = 900_000, 1_000_000
 
 
+class KeptWords(dict):
+    """Packed ids by word, found by ``encode`` when first asked for; long words are not kept."""
+
+    def __init__(self, encode: Callable[[str], bytes]):
+        super().__init__()
+        self.encode = encode
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self.encode(word)
+        if len(word) <= 32:
+            self[word] = ids
+        return ids
+
+
 class PieceModel:
     """The vocabulary of a model file and the two directions of its encoding."""
 
@@ -61,70 +75,62 @@ class PieceModel:
         self.matches.make_automaton()
         inside = any(re.search(f"[^{SPACE}]{SPACE}", name) for name in self.ids)
         self.words = re.compile("(?s).+" if inside else f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-        self.kept: dict[str, bytes] = {}
+        self.kept = KeptWords(self.encode_word)
         self.pairs: dict[int, bool] = {}
 
-    def merged(self, text: str) -> list[str]:
-        """Pieces of a short text, found by merging the best-scored neighbours, leftmost first."""
-        parts = list(text)
-        while len(parts) > 1:
-            scores = [self.scores.get(a + b, -np.inf) for a, b in zip(parts, parts[1:])]
-            best = max(scores)
-            if best == -np.inf:
-                break
-            at = scores.index(best)
-            parts[at:at + 2] = [parts[at] + parts[at + 1]]
-        return parts
-
     def compatible(self, left: int, right: int) -> bool:
-        """Whether merging the joined text of two pieces gives back these two; ``left`` may be UNKNOWN."""
+        """Whether merging the joined text of two pieces gives back these two; ``left`` may be UNKNOWN.
+
+        Merging joins the best-scored neighbours, leftmost first, and fails once it joins across the two pieces.
+        """
         if len(self.pairs) >= KEPT_PAIRS:
             self.pairs.clear()
         pieces = [self.names[i] for i in (left, right) if i != UNKNOWN]
-        answer = self.pairs[left * PAIR + right] = self.merged("".join(pieces)) == pieces
+        score, never = self.scores.get, -np.inf
+        parts = list("".join(pieces))
+        scores = [score(a + b, never) for a, b in zip(parts, parts[1:])]
+        border = len(pieces[0]) - 1 if len(pieces) == 2 else UNKNOWN
+        while scores and (best := max(scores)) != never:
+            at = scores.index(best)
+            if at == border:
+                break
+            border -= at < border
+            parts[at:at + 2] = [parts[at] + parts[at + 1]]
+            del scores[at]
+            if at:
+                scores[at - 1] = score(parts[at - 1] + parts[at], never)
+            if at < len(scores):
+                scores[at] = score(parts[at] + parts[at + 1], never)
+        answer = self.pairs[left * len(self.names) + right] = parts == pieces
         return answer
 
-    def encode_word(self, word: str) -> list[int]:
-        """Ids of a stretch of normalised text, by the table of last pieces."""
-        last: list[int | None] = [UNKNOWN] + [None] * len(word)
-        size = [1] * (len(word) + 1)
-        pairs, filled = self.pairs, 0
+    def encode_word(self, word: str) -> bytes:
+        """Packed ids of a stretch of normalised text, by the table of last pieces."""
+        last, size = [UNKNOWN] * (len(word) + 1), [1] * (len(word) + 1)
+        pairs, width, done = self.pairs.get, len(self.names), UNKNOWN
         for at, (piece, length) in self.matches.iter(word):
-            end = at + 1
-            if last[end] is not None:
+            if at == done:
                 continue
-            while filled < at:  # characters outside the vocabulary end no piece
-                filled += 1
-                if last[filled] is None:
-                    last[filled] = UNKNOWN
-            before = last[end - length]
-            fits = pairs.get(before * PAIR + piece)
+            before = last[at + 1 - length]
+            fits = pairs(before * width + piece)
             if fits or fits is None and self.compatible(before, piece):
-                last[end], size[end] = piece, length
+                last[at + 1], size[at + 1], done = piece, length, at
         ids: list[int] = []
         end = len(word)
         while end:
-            if last[end] is None or last[end] == UNKNOWN:
+            if last[end] == UNKNOWN:  # no piece ends at a character outside the vocabulary
                 ids.extend(self.bytes[b] for b in reversed(word[end - 1].encode()))
             else:
                 ids.append(last[end])
             end -= size[end]
-        return ids[::-1]
+        return struct.pack(f"<{len(ids)}I", *reversed(ids))
 
     def encode(self, text: str | None) -> bytes:
         """Ids of a text between the begin and end ids, packed as little-endian unsigned 32-bit integers."""
-        kept, out = self.kept, [np.uint32(self.begin).tobytes()]
-        if len(kept) >= KEPT_WORDS:
-            kept.clear()
-        for word in self.words.findall(self.library.normalize(text)) if text else ():
-            ids = kept.get(word)
-            if ids is None:
-                ids = np.array(self.encode_word(word), "<u4").tobytes()
-                if len(word) <= 32:
-                    kept[word] = ids
-            out.append(ids)
-        out.append(np.uint32(self.end).tobytes())
-        return b"".join(out)
+        if len(self.kept) >= KEPT_WORDS:
+            self.kept.clear()
+        words = self.words.findall(self.library.normalize(text)) if text else ()
+        return b"".join([struct.pack("<I", self.begin), *map(self.kept.__getitem__, words), struct.pack("<I", self.end)])
 
     def decode(self, packed: bytes | None) -> str:
         """The text of packed ids, as the library decodes them."""
