@@ -10,12 +10,13 @@ the write itself instead of a second pass.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from cardlake.operators.quality import require_non_empty
+from cardlake.operators.quality import rejected_rows, require_non_empty, valid_rows
 from cardlake.operators.reshape import stamp_lineage
 from cardlake.plans.audits import REQUIRED_COLUMNS, require_valid_raw_schemas
 from cardlake.plans.conform import CARD_OUTPUT, TRANSACTION_OUTPUT, USER_OUTPUT, label_entries
@@ -31,10 +32,11 @@ from cardlake.plans.silver import (
     silver_users,
     transaction_quarantine,
     valid_transactions,
+    validated_transactions,
 )
 from cardlake.session import RunIdentity, join_path, work_dir
 from cardlake.sources.catalog import TableLocation, catalog_register, ensure_database
-from cardlake.sources.keyed_store import table_exists
+from cardlake.sources.keyed_store import remove_folder, table_exists
 from cardlake.sources.landing import CARDS, LABEL_DOCS, MCC_DOCS, TRANSACTIONS, USERS, feed_path, read_feed
 from cardlake.sources.sinks import write_parquet, write_partition
 
@@ -111,16 +113,18 @@ def raw_to_silver(spark: SparkSession, feeds: dict[str, DataFrame], lake: Lake,
     Returns ``table_name, row_count`` for every output written.
     """
     require_valid_raw_schemas(feeds, (TRANSACTIONS, CARDS, USERS, MCC_DOCS))
-    raw_tx = feeds[TRANSACTIONS]
+    # Lines are parsed and validated once; both tables are written from the result.
+    staging = join_path(lake.root, f"staging/transactions-{uuid.uuid4().hex}")
+    lines = store_and_read(spark, validated_transactions(feeds[TRANSACTIONS]), staging)
     rows = [
-        ("silver_transactions", _write_counted(silver_transactions(raw_tx, run), lake.silver_transactions,
-                                               TRANSACTION_PARTITIONS)),
-        ("quarantine_transactions", _write_counted(transaction_quarantine(raw_tx, run),
-                                                   lake.quarantine_transactions)),
+        ("silver_transactions", _write_counted(stamp_lineage(dedup_transactions(valid_rows(lines)), run),
+                                               lake.silver_transactions, TRANSACTION_PARTITIONS)),
+        ("quarantine_transactions", _write_counted(stamp_lineage(rejected_rows(lines), run), lake.quarantine_transactions)),
         ("silver_cards", _write_counted(silver_cards(feeds[CARDS], run), lake.silver_cards)),
         ("silver_users", _write_counted(silver_users(feeds[USERS], run), lake.silver_users)),
         ("silver_mcc", _write_counted(silver_mcc(feeds[MCC_DOCS], run), lake.silver_mcc)),
     ]
+    remove_folder(spark, staging)  # written above
     return _counts(spark, rows)
 
 

@@ -42,6 +42,12 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Removes a folder that the calling job wrote itself."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
+
+
 @dataclass(frozen=True)
 class KeyedStore:
     """The table at ``path``.  Its ``sums`` are added up per key; without any, the newest row of a key counts."""
