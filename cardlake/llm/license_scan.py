@@ -7,11 +7,14 @@ retrieves the templates with the same value.  A window that shares s of its w sh
 template is missed only if all b bands fall on the others, C(w - s, b) / C(w, b).  With as many
 bands as shingles nothing is missed, which notices of a single shingle need.  Retrieved templates
 are then verified by the exact share of their shingles that a stretch of adjacent windows contains.
+
+Notices shorter than a shingle are one shingle of their own length; texts are hashed at each length
+that the notices have.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,28 +26,61 @@ WINDOW_SHINGLES = 8
 BANDS = 8
 CONTAINMENT = 0.8
 
+_GNU_HEADER = ("This {} is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published by "
+               "the Free Software Foundation, either version {} of the License, or (at your option) any later version")
+
 #: Wording of common license notices, by SPDX identifier.  A license may have several.
 NOTICES: dict[str, list[str]] = {
     "Apache-2.0": ["Licensed under the Apache License, Version 2.0"],
     "MIT": ["Released under the MIT License", "Licensed under the MIT License",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"],
+    "ISC": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+            "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted",
+            "Licensed under the ISC License", "Released under the ISC License"],
     "BSD": ["Redistribution and use in source and binary forms, with or without modification, are permitted"],
-    "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2"],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3"],
+    "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2",
+                _GNU_HEADER.format("program", "General Public License", "2"),
+                "under the terms of the GNU General Public License version 2 as published by the Free Software Foundation"],
+    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3",
+                _GNU_HEADER.format("program", "General Public License", "3")],
+    "LGPL-2.1": ["Licensed under the GNU Lesser General Public License, version 2.1",
+                 _GNU_HEADER.format("library", "Lesser General Public License", "2.1")],
+    "LGPL-3.0": ["Licensed under the GNU Lesser General Public License, version 3",
+                 _GNU_HEADER.format("program", "Lesser General Public License", "3")],
+    "AGPL-3.0": ["Licensed under the GNU Affero General Public License, version 3",
+                 _GNU_HEADER.format("program", "Affero General Public License", "3")],
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
+    "CC0-1.0": ["Licensed under CC0 1.0", "Creative Commons CC0 1.0 Universal",
+                "To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring rights to this "
+                "software to the public domain worldwide",
+                "has waived all copyright and related or neighboring rights to this work"],
     "CC-BY-4.0": ["Licensed under CC BY 4.0", "licensed under a Creative Commons Attribution 4.0 International License"],
-    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0"],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0"],
-    "CC-BY-ND-4.0": ["Licensed under CC BY-ND 4.0"],
+    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0",
+                     "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"],
+    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0",
+                     "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"],
+    "CC-BY-ND-4.0": ["Licensed under CC BY-ND 4.0",
+                     "licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License"],
+    "LicenseRef-All-Rights-Reserved": ["All rights reserved"],
 }
 
 
-def _shingles(text: Column) -> Column:
-    """Hashes of the five-word shingles of a text in order; words are lower-cased letters and digits."""
-    words = F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), F.lit(0))
-    return let(words, lambda w: F.when(F.size(w) >= SHINGLE_WORDS, F.transform(
-        F.slice(w, 1, F.greatest(F.size(w) - (SHINGLE_WORDS - 1), F.lit(0))),
-        lambda word, i: F.xxhash64(word, *(F.get(w, i + k) for k in range(1, SHINGLE_WORDS))))))
+def _words(text: Column) -> Column:
+    """Lower-cased runs of letters and digits."""
+    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), F.lit(0))
+
+
+def _shingles(words: Column, length: int) -> Column:
+    """Hashes of the shingles of ``length`` words in order; NULL if there are fewer words."""
+    return F.when(F.size(words) >= length, F.transform(
+        F.slice(words, 1, F.greatest(F.size(words) - (length - 1), F.lit(0))),
+        lambda word, i: F.xxhash64(word, *(F.get(words, i + k) for k in range(1, length)))))
+
+
+def _by_length(text: Column, lengths: Iterable[int]) -> Column:
+    """The shingles of a text for each length, as structs of ``length`` and ``all``."""
+    return let(_words(text), lambda w: F.array(*(
+        F.struct(F.lit(n).alias("length"), _shingles(w, n).alias("all")) for n in lengths)))
 
 
 def license_matches(docs: DataFrame, notices: Mapping[str, list[str]] = NOTICES, id_col: str = "doc_id",
@@ -53,34 +89,38 @@ def license_matches(docs: DataFrame, notices: Mapping[str, list[str]] = NOTICES,
 
     The word numbers bound the windows that hold the notice.  Where several notices match the
     same windows, as two versions of one license do, the one contained best is returned.
-    ``notices`` is a short list given by the caller and is broadcast; notices of fewer than five
-    words are not found.  NULL and empty texts, and an empty table, give no rows.  Repeated rows
-    with one identifier count as one document.
+    ``notices`` is a short list given by the caller and is broadcast; those without a word are
+    ignored.  NULL and empty texts, and an empty table, give no rows.  Repeated rows with one
+    identifier count as one document.
     """
     spark = docs.sparkSession
     listed = [(name, i, text) for name, texts in sorted(notices.items()) for i, text in enumerate(texts)]
     templates = (spark.createDataFrame(listed, "license string, wording int, notice string")
-                 .withColumn("template", F.array_distinct(_shingles(F.col("notice")))).where("template IS NOT NULL"))
-    bands_of_templates = templates.select("license", "wording", "template", F.explode("template").alias("band"))
+                 .withColumn("own", F.least(F.size(_words(F.col("notice"))), F.lit(SHINGLE_WORDS))))
+    lengths = [r["own"] for r in templates.select("own").where("own > 0").distinct().collect()] or [SHINGLE_WORDS]
+    templates = (templates.select("license", "wording", "own", F.inline(_by_length(F.col("notice"), lengths))).where("length = own")
+                 .select("license", "wording", "length", F.array_distinct("all").alias("template")))
+    bands_of_templates = templates.select("*", F.explode("template").alias("band"))
 
-    shingled = docs.select(F.col(id_col).alias("doc_id"), _shingles(F.col(text_col)).alias("all"))
+    shingled = docs.select(F.col(id_col).alias("doc_id"), F.inline(_by_length(F.col(text_col), lengths)))
     cut = let(F.col("all"), lambda s: F.when(s.isNotNull(), F.transform(
         F.sequence(F.lit(1), F.size(s), F.lit(WINDOW_SHINGLES)), lambda i: F.slice(s, i, WINDOW_SHINGLES))))
     windows = shingled.select("doc_id", F.posexplode(cut).alias("place", "shingles"))
     sketched = windows.select("*", F.explode(F.slice(F.sort_array("shingles"), 1, bands)).alias("band"))
     found = (sketched.join(F.broadcast(bands_of_templates), "band")
              .groupBy("doc_id", "license", "wording", "place")
-             .agg(F.first("template").alias("template"), F.first("shingles").alias("shingles")))
+             .agg(F.first("length").alias("length"), F.first("template").alias("template"), F.first("shingles").alias("shingles")))
 
     # Windows without a gap between them form a stretch, which may hold the whole notice.
     along = Window.partitionBy("doc_id", "license", "wording").orderBy("place")
     stretches = (found.withColumn("stretch", F.col("place") - F.row_number().over(along))
                  .groupBy("doc_id", "license", "wording", "stretch")
-                 .agg(F.min("place").alias("first"), F.max("place").alias("last"), F.first("template").alias("template"),
+                 .agg(F.min("place").alias("first"), F.max("place").alias("last"), F.first("length").alias("length"),
+                      F.first("template").alias("template"),
                       F.array_distinct(F.flatten(F.collect_list(F.array_intersect("shingles", "template")))).alias("shared"))
                  .withColumn("containment", F.size("shared") / F.size("template"))
                  .where(F.col("containment") >= CONTAINMENT))
     best = Window.partitionBy("doc_id", "first").orderBy(F.desc("containment"), F.desc(F.size("template")), "license", "wording")
     return (stretches.withColumn("rank", F.row_number().over(best)).where("rank = 1")
             .select("doc_id", "license", (F.col("first") * WINDOW_SHINGLES).alias("first_word"),
-                    ((F.col("last") + 1) * WINDOW_SHINGLES + SHINGLE_WORDS - 2).alias("last_word"), "containment"))
+                    ((F.col("last") + 1) * WINDOW_SHINGLES + F.col("length") - 2).alias("last_word"), "containment"))

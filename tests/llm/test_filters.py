@@ -25,6 +25,19 @@ def test_license_notices_are_found_anywhere_and_told_apart(spark):
     assert license_scan.license_matches(docs(spark, [])).count() == 0
 
 
+def test_short_notices_and_usual_headers_are_found(spark):
+    header = ("This {} is free software; you can redistribute it and/or modify\n it under the terms of the GNU {} as published by\n"
+              "the Free Software Foundation; either version {} of the License, or\n(at your option) any later version.")
+    texts = ["Copyright Example Ltd. All rights reserved.", "all rights", header.format("program", "General Public License", 2),
+             header.format("program", "General Public License", 3), header.format("library", "Lesser General Public License", 2.1),
+             header.format("program", "Affero General Public License", 3), "Released under the ISC License", "Licensed under CC0 1.0"]
+    found = sorted((r.doc_id, r.license) for r in license_scan.license_matches(docs(spark, texts)).collect())
+    assert found == [(0, "LicenseRef-All-Rights-Reserved"), (2, "GPL-2.0"), (3, "GPL-3.0"), (4, "LGPL-2.1"), (5, "AGPL-3.0"),
+                     (6, "ISC"), (7, "CC0-1.0")]
+    own = license_scan.license_matches(docs(spark, ["see copying", "a copying b"]), {"Own": ["COPYING"], "None": [""]})
+    assert sorted(r.doc_id for r in own.collect()) == [0, 1]
+
+
 def by_hand(text):
     """Base spans by plain regular expressions."""
     spans = []
