@@ -10,6 +10,9 @@ are then verified by the exact share of their shingles that a stretch of adjacen
 
 Notices shorter than a shingle are one shingle of their own length; texts are hashed at each length
 that the notices have.
+
+A text may hold several notices side by side, and similar notices match the same words.  So a match is
+dropped only if a single better one covers all of its words.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardlake.llm.tables import let
+from cardlake.llm.tables import let, store
 
 SHINGLE_WORDS = 5
 WINDOW_SHINGLES = 8
@@ -39,9 +42,11 @@ NOTICES: dict[str, list[str]] = {
             "Licensed under the ISC License", "Released under the ISC License"],
     "BSD": ["Redistribution and use in source and binary forms, with or without modification, are permitted"],
     "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2",
+                "Licensed under the GNU General Public License, version 2",
                 _GNU_HEADER.format("program", "General Public License", "2"),
                 "under the terms of the GNU General Public License version 2 as published by the Free Software Foundation"],
     "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3",
+                "Licensed under the GNU General Public License, version 3",
                 _GNU_HEADER.format("program", "General Public License", "3")],
     "LGPL-2.1": ["Licensed under the GNU Lesser General Public License, version 2.1",
                  _GNU_HEADER.format("library", "Lesser General Public License", "2.1")],
@@ -88,7 +93,7 @@ def license_matches(docs: DataFrame, notices: Mapping[str, list[str]] = NOTICES,
     """``doc_id, license, first_word, last_word, containment`` for each notice found in a text.
 
     The word numbers bound the windows that hold the notice.  Where several notices match the
-    same windows, as two versions of one license do, the one contained best is returned.
+    same words, as two versions of one license do, the one contained best is returned.
     ``notices`` is a short list given by the caller and is broadcast; those without a word are
     ignored.  NULL and empty texts, and an empty table, give no rows.  Repeated rows with one
     identifier count as one document.
@@ -111,16 +116,26 @@ def license_matches(docs: DataFrame, notices: Mapping[str, list[str]] = NOTICES,
              .groupBy("doc_id", "license", "wording", "place")
              .agg(F.first("length").alias("length"), F.first("template").alias("template"), F.first("shingles").alias("shingles")))
 
+    # Words of the text that the shared shingles of a window cover.
+    covered = F.flatten(F.transform("shingles", lambda s, i: F.when(F.array_contains("template", s), let(
+        F.col("place") * WINDOW_SHINGLES + i, lambda at: F.sequence(at, at + F.col("length") - 1))).otherwise(F.array().cast("array<int>"))))
+
     # Windows without a gap between them form a stretch, which may hold the whole notice.
     along = Window.partitionBy("doc_id", "license", "wording").orderBy("place")
-    stretches = (found.withColumn("stretch", F.col("place") - F.row_number().over(along))
+    stretches = (found.withColumn("words", covered).withColumn("stretch", F.col("place") - F.row_number().over(along))
                  .groupBy("doc_id", "license", "wording", "stretch")
                  .agg(F.min("place").alias("first"), F.max("place").alias("last"), F.first("length").alias("length"),
-                      F.first("template").alias("template"),
+                      F.first("template").alias("template"), F.array_distinct(F.flatten(F.collect_list("words"))).alias("words"),
                       F.array_distinct(F.flatten(F.collect_list(F.array_intersect("shingles", "template")))).alias("shared"))
                  .withColumn("containment", F.size("shared") / F.size("template"))
                  .where(F.col("containment") >= CONTAINMENT))
-    best = Window.partitionBy("doc_id", "first").orderBy(F.desc("containment"), F.desc(F.size("template")), "license", "wording")
-    return (stretches.withColumn("rank", F.row_number().over(best)).where("rank = 1")
-            .select("doc_id", "license", (F.col("first") * WINDOW_SHINGLES).alias("first_word"),
-                    ((F.col("last") + 1) * WINDOW_SHINGLES + F.col("length") - 2).alias("last_word"), "containment"))
+    matches = store(stretches.select(
+        "doc_id", "license", (F.col("first") * WINDOW_SHINGLES).alias("first_word"),
+        ((F.col("last") + 1) * WINDOW_SHINGLES + F.col("length") - 2).alias("last_word"), "containment", "words",
+        F.array_min("words").alias("word"), F.struct(-F.col("containment"), -F.size("template"), "license", "wording").alias("rank")),
+        "license-matches")
+    # A match that covers another one's words covers the first of them.
+    better = matches.select(F.col("doc_id").alias("doc"), F.col("rank").alias("better"), F.col("words").alias("wider"), F.explode("words").alias("at"))
+    covers = (F.col("doc_id").eqNullSafe(F.col("doc")) & (F.col("word") == F.col("at")) & (F.col("better") < F.col("rank"))
+              & (F.size(F.array_except("words", "wider")) == 0))
+    return matches.join(better, covers, "left_anti").select("doc_id", "license", "first_word", "last_word", "containment")

@@ -38,6 +38,14 @@ def test_short_notices_and_usual_headers_are_found(spark):
     assert sorted(r.doc_id for r in own.collect()) == [0, 1]
 
 
+def test_notices_side_by_side_are_all_found(spark):
+    texts = ["Released under the MIT License. Licensed under CC BY-NC 4.0.",
+             "Licensed under the GNU General Public License, version 2. Licensed under the GNU General Public License, version 3.",
+             "a b c d e f This work is licensed under the GNU General Public License, version 3. All rights reserved."]
+    found = sorted((r.doc_id, r.license) for r in license_scan.license_matches(docs(spark, texts)).collect())
+    assert found == [(0, "CC-BY-NC-4.0"), (0, "MIT"), (1, "GPL-2.0"), (1, "GPL-3.0"), (2, "GPL-3.0"), (2, "LicenseRef-All-Rights-Reserved")]
+
+
 def by_hand(text):
     """Base spans by plain regular expressions."""
     spans = []
