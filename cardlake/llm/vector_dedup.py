@@ -2,10 +2,9 @@
 
 Vectors are scaled to length one, where a least cosine is a largest distance r.  A coarse
 quantiser puts each vector into an inverted list, and codes of its residual's subspaces stand in
-for it there.  A query visits every list whose cell its neighbours may lie in, which the distance to
-the plane between two centroids tells.  In d dimensions a neighbour at distance r lies about r / sqrt(d)
-nearer to the plane or farther, so lists within REACH times that distance are visited; up to six
-dimensions that is every list in reach.  Recall over links at the limit is above 0.99.  In a list,
+for it there.  A vector meets every list whose cell its ball of radius r reaches, which the
+distance to the plane between two centroids tells, so no neighbour is out of reach however the
+vectors are spread.  Of two lists only one asks the other, as links hold both ways.  In a list,
 table lookups give the distance to each decoded vector.  A vector whose lookup distance exceeds r
 by more than its own coding error is ruled out; cosines in double precision decide on the rest.
 
@@ -30,14 +29,13 @@ from cardlake.llm.tables import store
 from cardlake.operators.components import connected_components
 
 SAMPLE_ROWS = 8192
-LIST_ROWS = 256
+LIST_ROWS = 2000
 MOST_LISTS = 4096
 SUBSPACES = 8
 CODES = 128
 PART_ROWS = 8192
 QUERY_BLOCK = 256
 STEPS = 8
-REACH = 2.5
 #: Added to distances, so that rounding rules out no vector at the very limit.
 SLACK = 1e-6
 
@@ -79,14 +77,14 @@ class Quantiser:
         error = sum(((p - b[c]) ** 2).sum(1) for p, b, c in zip(parts, self.books, codes.T))
         return own, codes, np.sqrt(error)
 
-    def probes(self, points: np.ndarray, reach: float) -> Iterator[np.ndarray]:
-        """For each point the lists whose cells come within ``reach`` of it."""
-        gaps = np.sqrt(((self.lists[:, None] - self.lists[None]) ** 2).sum(2)) if len(self.lists) <= 512 else None
-        for point in points:
+    def probes(self, points: np.ndarray, lists: np.ndarray, radius: float) -> Iterator[np.ndarray]:
+        """For each point of the given lists those to ask: cells within ``radius``, each pair of lists from one side."""
+        places = np.arange(len(self.lists))
+        for point, own in zip(points, lists):
             far = ((self.lists - point) ** 2).sum(1)
-            own = far.argmin()
-            gap = gaps[own] if gaps is not None else np.sqrt(((self.lists - self.lists[own]) ** 2).sum(1))
-            yield np.flatnonzero(far - far[own] <= 2 * gap * (reach + SLACK) + SLACK)
+            gap = np.sqrt(((self.lists - self.lists[own]) ** 2).sum(1))
+            asks = (places == own) | ((places > own) == ((places + own) % 2 == 0))
+            yield np.flatnonzero(asks & (far - far[own] <= 2 * gap * (radius + SLACK) + SLACK))
 
     def distances(self, queries: np.ndarray, place: int, codes: np.ndarray) -> np.ndarray:
         """Distance of each query to each coded vector of a list, from lookup tables."""
@@ -114,11 +112,11 @@ def _coded(model: Quantiser):
     return run
 
 
-def _probing(model: Quantiser, reach: float):
+def _probing(model: Quantiser, radius: float):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if len(batch):
-                yield batch.assign(lists=list(model.probes(_matrix(batch["vector"]), reach)))
+                yield batch.assign(lists=list(model.probes(_matrix(batch["vector"]), batch["own"].values, radius)))
 
     return run
 
@@ -127,23 +125,25 @@ def _search(model: Quantiser, least_cosine: float, radius: float):
     def run(queries: pd.DataFrame, stored: pd.DataFrame) -> pd.DataFrame:
         if queries.empty or stored.empty:
             return pd.DataFrame({"node": [], "links": [], "first": []}, dtype="int64")
+        place = int(stored["list"].iloc[0])
         asked, own = _matrix(queries["vector"]), _matrix(stored["vector"])
         codes = np.frombuffer(b"".join(stored["codes"]), np.uint8).reshape(len(stored), -1)
         reach = radius + stored["error"].values + SLACK
         nodes, places = np.unique(np.r_[queries["node"].values, stored["node"].values], return_inverse=True)
         asked_at, own_at = places[:len(queries)], places[len(queries):]
-        labels, links = np.arange(len(nodes)), np.zeros(len(queries), np.int64)
+        # Vectors of this list ask each other both ways; those of other lists are not asked back.
+        back = np.where(queries["own"].values == place, 0, queries["copies"].values)
+        labels, counts = np.arange(len(nodes)), np.zeros(len(nodes), np.int64)
         for begin in range(0, len(queries), QUERY_BLOCK):
             block = slice(begin, begin + QUERY_BLOCK)
-            near = model.distances(asked[block], int(stored["list"].iloc[0]), codes) <= reach
+            near = model.distances(asked[block], place, codes) <= reach
             some = np.flatnonzero(near.any(0))
             linked = near[:, some] & (asked[block] @ own[some].T >= least_cosine)
             linked &= asked_at[block, None] != own_at[some]
-            links[block] = linked @ stored["copies"].values[some]
             left, right = np.nonzero(linked)
+            np.add.at(counts, asked_at[block][left], stored["copies"].values[some][right])
+            np.add.at(counts, own_at[some][right], back[block][left])
             merge_labels(labels, asked_at[block][left], own_at[some][right])
-        counts = np.zeros(len(nodes), np.int64)
-        counts[asked_at] = links
         told = (counts > 0) | (labels != np.arange(len(nodes)))
         return pd.DataFrame({"node": nodes[told], "links": counts[told], "first": nodes[labels[told]]})
 
@@ -185,13 +185,13 @@ def vector_links(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
         sample = points.select("vector").limit(sample_rows).toPandas()
     model = Quantiser.fit(_matrix(sample["vector"]), min(MOST_LISTS, math.ceil(count / LIST_ROWS)))
     radius = math.sqrt(max(0.0, 2 - 2 * least_cosine))
-    reach = radius * min(1.0, REACH / math.sqrt(sizes["size"]))
 
     base = "node long, copies long, vector array<double>"
     coded = store(points.select("node", "copies", "vector").mapInPandas(_coded(model), f"{base}, list int, codes binary, error double"),
                   "vector-codes")
-    queries = store(points.select("node", "vector").mapInPandas(_probing(model, reach), "node long, vector array<double>, lists array<int>")
-                    .select("node", "vector", F.explode("lists").alias("list")), "vector-queries")
+    queries = store(coded.select("node", "copies", "vector", F.col("list").alias("own"))
+                    .mapInPandas(_probing(model, radius), f"{base}, own int, lists array<int>"), "vector-queries")
+    queries = queries.select("node", "copies", "vector", "own", F.explode("lists").alias("list"))
     # At most one row per list: into how many parts its vectors and its queries are cut.
     parts = (coded.groupBy("list").agg(F.ceil(F.count("*") / PART_ROWS).cast("int").alias("parts"))
              .join(queries.groupBy("list").agg(F.ceil(F.count("*") / PART_ROWS).cast("int").alias("blocks")), "list"))
@@ -205,7 +205,7 @@ def vector_links(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
 
     cell = ["list", "part", "block"]
     stored = coded.join(parts, "list").select(*coded.columns, some("parts").alias("part"), every("blocks").alias("block"))
-    asking = queries.join(parts, "list").select("node", "vector", "list", every("parts").alias("part"), some("blocks").alias("block"))
+    asking = queries.join(parts, "list").select(*queries.columns, every("parts").alias("part"), some("blocks").alias("block"))
     found = store(asking.groupBy(*cell).cogroup(stored.groupBy(*cell)).applyInPandas(
         _search(model, least_cosine, radius), "node long, links long, first long"), "vector-links")
 

@@ -86,3 +86,12 @@ def test_vector_links_recall_brute_force(spark):
     assert np.mean([r.component_id == c for r, c in zip(rows, whole)]) > 0.98
     assert all((r.n_links, r.component_id, r.kept) == (0, r.vec_id, True) for r in rows[len(vectors):])
     assert vector_dedup.vector_links(table.limit(0)).count() == 0
+
+
+def test_vectors_of_few_directions_lose_no_links(spark):
+    rng = np.random.default_rng(4)
+    vectors = rng.normal(size=(4500, 8)) @ rng.normal(size=(8, 64)) + 0.01 * rng.normal(size=(4500, 64))
+    table = spark.createDataFrame([(i, v) for i, v in enumerate(vectors.tolist())], "vec_id long, embedding array<double>")
+    links = {r.vec_id: r.n_links for r in vector_dedup.vector_links(table).collect()}
+    unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    assert [links[i] for i in range(len(vectors))] == ((unit @ unit.T >= 0.9).sum(1) - 1).tolist()
