@@ -18,6 +18,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -156,29 +157,8 @@ def _usable(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def vector_links(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", least_cosine: float = 0.9,
-                 sample_rows: int = SAMPLE_ROWS) -> DataFrame:
-    """``vec_id, n_links, component_id, kept``, one row per row of ``vectors``.
-
-    ``n_links`` counts the other vectors with a cosine of at least ``least_cosine`` (above 0), and
-    ``component_id`` is the smallest identifier that a chain of links reaches.  ``kept`` marks its row.
-    NULL, empty and zero vectors, those with components that are NULL or not finite, those of another
-    length than most, and rows without an identifier link with nothing.  Repeated rows link with each
-    other.  An empty table gives an empty result.  The quantiser is fitted on at most ``sample_rows``
-    vectors; the index holds them all.
-    """
-    vector = F.col(vector_col).cast("array<double>")
-    # NaN orders above infinity, so the comparison in _usable rejects it.
-    rows = vectors.select(F.col(id_col).cast("long").alias("vec_id"),
-                          F.when(_usable(vector) & F.col(id_col).isNotNull(), vector).alias("vector"))
-    points = store(rows.where("vector IS NOT NULL").groupBy("vector").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")),
-                   "vector-points")
-    sizes = points.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    alone = rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    if sizes is None:
-        return alone
-    points = points.where(F.size("vector") == sizes["size"])
-    count = sizes["count"]
+def _links(points: DataFrame, count: int, least_cosine: float, sample_rows: int) -> DataFrame:
+    """``node, links, first`` of the ``count`` distinct vectors of one length, with a row for each list where a vector has links."""
     share = min(1.0, 2 * sample_rows / count)
     sample = points.where(F.pmod(F.xxhash64("node"), F.lit(1_000_000)) < share * 1_000_000).select("vector").limit(sample_rows).toPandas()
     if sample.empty:
@@ -206,9 +186,33 @@ def vector_links(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     cell = ["list", "part", "block"]
     stored = coded.join(parts, "list").select(*coded.columns, some("parts").alias("part"), every("blocks").alias("block"))
     asking = queries.join(parts, "list").select(*queries.columns, every("parts").alias("part"), some("blocks").alias("block"))
-    found = store(asking.groupBy(*cell).cogroup(stored.groupBy(*cell)).applyInPandas(
+    return store(asking.groupBy(*cell).cogroup(stored.groupBy(*cell)).applyInPandas(
         _search(model, least_cosine, radius), "node long, links long, first long"), "vector-links")
 
+
+def vector_links(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", least_cosine: float = 0.9,
+                 sample_rows: int = SAMPLE_ROWS) -> DataFrame:
+    """``vec_id, n_links, component_id, kept``, one row per row of ``vectors``.
+
+    ``n_links`` counts the other vectors with a cosine of at least ``least_cosine`` (above 0), and
+    ``component_id`` is the smallest identifier that a chain of links reaches.  ``kept`` marks its row.
+    Only vectors of the same length link.  NULL, empty and zero vectors, those with components that are
+    NULL or not finite, and rows without an identifier link with nothing.  Repeated rows link with each
+    other.  An empty table gives an empty result.  Each length has its own quantiser, fitted on at most
+    ``sample_rows`` vectors; the index holds them all.
+    """
+    vector = F.col(vector_col).cast("array<double>")
+    # NaN orders above infinity, so the comparison in _usable rejects it.
+    rows = vectors.select(F.col(id_col).cast("long").alias("vec_id"),
+                          F.when(_usable(vector) & F.col(id_col).isNotNull(), vector).alias("vector"))
+    points = store(rows.where("vector IS NOT NULL").groupBy("vector").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")),
+                   "vector-points")
+    sizes = points.groupBy(F.size("vector").alias("size")).count().orderBy("size").collect()
+    alone = rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
+    if not sizes:
+        return alone
+    found = reduce(DataFrame.unionAll, [_links(points.where(F.size("vector") == r["size"]), r["count"], least_cosine, sample_rows) for r in sizes])
+
     components = connected_components(found.where("node != first").select(F.col("node").alias("u"), F.col("first").alias("v")).distinct())
     linked = (points.select("vector", "node", "copies")
               .join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")

@@ -95,3 +95,10 @@ def test_vectors_of_few_directions_lose_no_links(spark):
     links = {r.vec_id: r.n_links for r in vector_dedup.vector_links(table).collect()}
     unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
     assert [links[i] for i in range(len(vectors))] == ((unit @ unit.T >= 0.9).sum(1) - 1).tolist()
+
+
+def test_vectors_link_within_each_length(spark):
+    vectors = [[1.0, 0.0], [1.0, 0.1], [0.0, 1.0], [1.0, 0.0, 0.0], [1.0, 0.1, 0.0], [1.0, 0.0, 0.0], [5.0], [1.0, 0.0]]
+    table = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")
+    rows = sorted(vector_dedup.vector_links(table).collect(), key=lambda r: r.vec_id)
+    assert [(r.n_links, r.component_id) for r in rows] == [(2, 0), (2, 0), (0, 2), (2, 3), (2, 3), (2, 3), (0, 6), (2, 0)]
