@@ -1,8 +1,8 @@
 """Personal identifiers in texts: fixed patterns, widened by bootstrapped contexts.
 
 The base finds emails, IP addresses, card and phone numbers by their form.  These finds are the
-seeds of a bootstrap: the words around them form lexical patterns, and number-like strings of other
-forms are the instances still to be judged.  Patterns and instances make a graph over which scores
+seeds of a bootstrap: the words around them form lexical patterns, and whatever else stands in the slot
+of a pattern, other than plain words, is an instance still to be judged.  Patterns and instances make a graph over which scores
 spread for a few rounds.  A pattern is as good as the mean score of its distinct instances, and an
 instance is as good as its best pattern.  Confident patterns with enough distinct seeds then
 contribute the identifiers that no fixed pattern describes, each with the kind of its pattern.
@@ -29,7 +29,14 @@ IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 #: Number-like strings of other forms: local phone numbers, account and document numbers.
-OTHER = r"(?<![A-Za-z0-9.+@-])(?:[A-Z]{1,3}[0-9]|[0-9(][0-9])[0-9().\x20/-]{4,40}[0-9](?![A-Za-z0-9@])"
+NUMBER = r"(?<![A-Za-z0-9.+@-])(?:[A-Z]{1,3}[0-9]|[0-9(][0-9])[0-9().\x20/-]{4,40}[0-9](?![A-Za-z0-9@])"
+# Words, also joined by hyphens or apostrophes, and emails, which have their own pattern.
+_KNOWN = (r"\p{L}{1,40}+(?:[-'\u2019]\p{L}{1,40}+){0,5}+[^\p{L}\p{N}\s]{0,8}+(?!\S)"
+          r"|[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9-]{1,63}+\.[A-Za-z0-9-]")
+#: Any other token of six characters or more, without the punctuation around it; shorter ones are mostly times and amounts.
+TOKEN = (rf"(?<![^\s(\[<\"'=,;])(?!{_KNOWN})[\p{{L}}\p{{N}}:](?:(?!{NUMBER})[^\s<>\"]){{4,120}}[\p{{L}}\p{{N}}]"
+         r"(?=[^\p{L}\p{N}\s]{0,8}+(?!\S))")
+OTHER = f"{NUMBER}|{TOKEN}"
 
 
 def find(text: Column, pattern: str) -> Column:
@@ -91,14 +98,13 @@ def _with_context(text: Column, spans: Column, kind: str) -> Column:
 
 
 def _spans(text: Column) -> Column:
-    """All base spans and the number-like strings outside them, which have the kind "other"."""
+    """All base spans and the strings still to be judged, which have the kind "other"."""
     none = F.array().cast("array<struct<start:int,end:int,value:string>>")
-    has_digits = text.rlike("[0-9][^a-z]{5}")
     email = F.when(F.contains(text, F.lit("@")), find(text, EMAIL)).otherwise(none)
     ip = F.when(text.rlike(r"[0-9]\.[0-9]+\.[0-9]"), F.filter(find(text, IP), lambda s: _is_ip(s["value"]))).otherwise(none)
     card = F.when(text.rlike(r"[0-9](?:[\x20-]?[0-9]){11}"), F.filter(find(text, CARD), lambda s: _is_card(s["value"]))).otherwise(none)
     phone = F.when(F.contains(text, F.lit("+")), F.filter(find(text, PHONE), lambda s: _is_phone(s["value"]))).otherwise(none)
-    other = F.when(has_digits, find(text, OTHER)).otherwise(none)
+    other = find(text, OTHER)
     kinds = zip((*KINDS, "other"), (email, ip, card, phone, other))
     return F.concat(*(_with_context(text, spans, kind) for kind, spans in kinds))
 

@@ -82,6 +82,18 @@ def test_contexts_of_known_numbers_reveal_others(spark):
     assert all(not rows[i] for i in range(6))
 
 
+def test_contexts_reveal_identifiers_of_any_form(spark):
+    # Made-up addresses.
+    known = [f"please write to me at user{i}@example.com today" for i in range(12)] + [f"the host answers from 10.0.0.{i} again" for i in range(12)]
+    new = {"please write to me at {} today": ["jane(at)firma.com", "user@intranet"], "the host answers from {} again": ["2001:db8::8a2e:370:7334"]}
+    texts = [(text.format(value), value) for text, values in new.items() for value in values]
+    plain = ["please write to me at lunchtime today", "an odd jane(at)home.com elsewhere", "a-" * 20_000, "a'" * 20_000, "a(" * 20_000]
+    rows = {r.doc_id: r.found for r in personal_data.personal_data(docs(spark, [*known, *(t for t, _ in texts), *plain])).collect()}
+    assert [[(s.kind, s.value) for s in rows[len(known) + i]] for i in range(3)] == [
+        [("email", texts[0][1])], [("email", texts[1][1])], [("ip", texts[2][1])]]
+    assert all(not rows[i] for i in rows if not len(known) <= i < len(known) + 3)
+
+
 def test_addresses_follow_site_rules_and_then_mined_ones(spark):
     urls = ["http://A.Example.NET/en/1", "https://x.net/a", "http://example.com/de/1?x=/", "http://b.org/fr/2", "http://netty/x",
             None, "no address", "http://x.net", "ftp://b.example.com://net/"]
