@@ -6,12 +6,14 @@ A corpus folder holds the Parquet tables ``documents`` (doc_id, text, lang, sour
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardlake.llm import (exact_dedup, license_scan, mixing, personal_data, piece_bpe, simhash, toxicity, url_filter,
-                          vector_dedup, web_archive)
-from cardlake.llm.tables import read_table
+from cardlake.llm import (exact_dedup, license_scan, mixing, personal_data, piece_bpe, repeats, simhash, toxicity, turn_repair,
+                          url_filter, vector_codes, vector_dedup, web_archive)
+from cardlake.llm.tables import read_table, store
 from cardlake.session import work_dir
 
 #: Share of each source in the training mix.  The largest source is cut back; all others share the rest.
@@ -99,3 +101,39 @@ def near_duplicates(spark: SparkSession, corpus: str) -> DataFrame:
 def near_vectors(spark: SparkSession, corpus: str) -> DataFrame:
     """Links between embeddings that point almost the same way, and their groups."""
     return vector_dedup.vector_links(read_table(spark, corpus, "embeddings"))
+
+
+def documents_without_repeats(spark: SparkSession, corpus: str) -> DataFrame:
+    """Size of each document, and number, size and rest of the passages in it that occurred before."""
+    cut = repeats.without_repeats(read_table(spark, corpus, "documents"))
+    return cut.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+                      F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def compressed_embeddings(spark: SparkSession, corpus: str) -> DataFrame:
+    """Codes of the embeddings with their errors, in total by label too, and a digest of the codebooks."""
+    coded, books = vector_codes.compressed_vectors(read_table(spark, corpus, "embeddings"))
+    coded = store(coded, "vector-codes")
+    digests = [F.when(F.col("size") == size, hashlib.sha256(",".join(str(x) for book in parts for x in book.ravel()).encode()).hexdigest())
+               for size, parts in books.items()]
+    labels = coded.groupBy(F.col("label").alias("same")).agg(F.sum("error").alias("label_error"))
+    return (coded.join(labels, F.col("label").eqNullSafe(F.col("same")))
+            .select("vec_id", "code", "error", "label_error", F.coalesce(*digests, F.lit(None).cast("string")).alias("codebooks_sha256")))
+
+
+def repaired_conversations(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Faults, edits and digest of the repaired turns of each of the ``conversations``, also of those without a turn.
+
+    The digest is SHA-256 over ``role:text`` of the turns that are left, joined by line feeds.
+    """
+    numbered = turn_repair.numbered_turns(turns)
+    made = turn_repair.edits(numbered)
+    report = turn_repair.repair_report(numbered, made)
+    left = turn_repair.repaired_turns(numbered, made).groupBy(F.col("conv_id").alias("id")).agg(F.array_join(F.transform(
+        F.sort_array(F.collect_list(F.struct("step", F.concat_ws(":", "role", "text").alias("turn")))), lambda t: t["turn"]), "\n").alias("repaired"))
+    every = conversations.select(F.col("conv_id").cast("long").alias("conversation")).distinct()
+    numbers = ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")
+    return (every.join(report, F.col("conversation").eqNullSafe(F.col("conv_id")), "left")
+            .join(left, F.col("conversation").eqNullSafe(F.col("id")), "left")
+            .select(F.col("conversation").alias("conv_id"), *(F.coalesce(n, F.lit(0)).cast("long").alias(n) for n in numbers),
+                    F.coalesce("audit", F.lit("")).alias("audit"), F.sha2(F.coalesce("repaired", F.lit("")), 256).alias("repaired_sha256")))
