@@ -2,11 +2,14 @@
 
 Vectors are scaled to length one, where a least cosine is a largest distance r.  A coarse
 quantiser puts each vector into an inverted list, and codes of its residual's subspaces stand in
-for it there.  A vector meets every list whose cell its ball of radius r reaches, which the
-distance to the plane between two centroids tells, so no neighbour is out of reach however the
-vectors are spread.  Of two lists only one asks the other, as links hold both ways.  In a list,
-table lookups give the distance to each decoded vector.  A vector whose lookup distance exceeds r
-by more than its own coding error is ruled out; cosines in double precision decide on the rest.
+for it there.  A neighbour lies across the border of another list's cell only if the vector is near
+that border.  How near depends on how the vectors spread: the fitted sample tells the share of their
+differences that points across each border, and lists within REACH standard deviations are asked.  Of two
+lists only one asks the other, as links hold both ways.
+
+In a list, table lookups give the distance to each decoded vector.  With the vector's own coding error they
+tell the distance to the vector itself but for a part whose size depends on the spread too.  Vectors that are too far
+even so are ruled out; cosines in double precision decide on the rest.
 
 Equal vectors count as one with a weight, so a vector with many copies costs no more than another.
 Long lists are cut into parts and each part meets the queries in blocks.  A task returns numbers of
@@ -30,15 +33,20 @@ from cardlake.llm.tables import store
 from cardlake.operators.components import connected_components
 
 SAMPLE_ROWS = 8192
-LIST_ROWS = 2000
+#: Sampled vectors for each list at least.
+SAMPLE_PER_LIST = 64
+LIST_ROWS = 1000
+#: Lists that the fitted model holds at most; on still larger tables they grow longer instead.
 MOST_LISTS = 4096
+#: Standard deviations of a neighbour's place across a border, and of the distance left by its coding error.
+REACH, DOUBT = 3.0, 4.0
 SUBSPACES = 8
 CODES = 128
 PART_ROWS = 8192
 QUERY_BLOCK = 256
 STEPS = 8
 #: Added to distances, so that rounding rules out no vector at the very limit.
-SLACK = 1e-6
+SLACK = 1e-5
 
 
 def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -58,17 +66,40 @@ def _k_means(points: np.ndarray, count: int, rng: np.random.Generator) -> np.nda
 
 @dataclass
 class Quantiser:
-    """Centroids of the inverted lists and, for each subspace, those of the residuals' codes."""
+    """Centroids of the inverted lists and, for each subspace, those of the residuals' codes.
+
+    ``across`` holds the share of a list's differences (as a length) that points to another list; ``doubt`` the share of
+    a distance and a coding error that may point the same way.
+    """
 
     lists: np.ndarray
     books: list[np.ndarray]
+    across: np.ndarray
+    doubt: float
 
     @staticmethod
     def fit(sample: np.ndarray, lists: int) -> Quantiser:
         rng = np.random.default_rng(42)
         coarse = _k_means(sample, lists, rng)
-        rest = sample - coarse[_nearest(sample, coarse)]
-        return Quantiser(coarse, [_k_means(part, CODES, rng) for part in np.array_split(rest, min(SUBSPACES, sample.shape[1]), axis=1)])
+        own = _nearest(sample, coarse)
+        rest = sample - coarse[own]
+        across = np.ones((len(coarse), len(coarse)), np.float32)
+        whole = np.cov(sample, rowvar=False, bias=True).reshape(sample.shape[1], -1)
+        whole /= max(np.trace(whole), SLACK)
+        for i in np.unique(own):
+            normals = coarse - coarse[i]
+            normals /= np.maximum(np.sqrt((normals ** 2).sum(1)), SLACK)[:, None]
+            spread = rest[own == i]
+            total = (spread ** 2).sum()
+            if total > SLACK:
+                # A cell is flat towards its neighbours, so the spread of the whole sample counts if it is wider.
+                across[i] = np.sqrt(np.maximum(((spread @ normals.T) ** 2).sum(0) / total, ((normals @ whole) * normals).sum(1)))
+        parts = np.array_split(rest, min(SUBSPACES, sample.shape[1]), axis=1)
+        books = [_k_means(part, CODES, rng) for part in parts]
+        error = np.concatenate([part - book[_nearest(part, book)] for part, book in zip(parts, books)], axis=1)
+        shares = np.linalg.eigvalsh(error.T @ error)
+        # The largest share of the errors in one direction bounds what they have in common with any difference.
+        return Quantiser(coarse, books, across, min(1.0, DOUBT * math.sqrt(shares[-1] / shares.sum())) if shares.sum() > SLACK else 1.0)
 
     def encode(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """List, codes and coding error of each point."""
@@ -79,21 +110,26 @@ class Quantiser:
         return own, codes, np.sqrt(error)
 
     def probes(self, points: np.ndarray, lists: np.ndarray, radius: float) -> Iterator[np.ndarray]:
-        """For each point of the given lists those to ask: cells within ``radius``, each pair of lists from one side."""
+        """For each point of the given lists those to ask for neighbours within ``radius``, each pair of lists from one side."""
         places = np.arange(len(self.lists))
         for point, own in zip(points, lists):
             far = ((self.lists - point) ** 2).sum(1)
             gap = np.sqrt(((self.lists - self.lists[own]) ** 2).sum(1))
+            reach = radius * np.minimum(1, REACH * self.across[own])
             asks = (places == own) | ((places > own) == ((places + own) % 2 == 0))
-            yield np.flatnonzero(asks & (far - far[own] <= 2 * gap * (radius + SLACK) + SLACK))
+            yield np.flatnonzero(asks & (far - far[own] <= 2 * gap * (reach + SLACK) + SLACK))
 
     def distances(self, queries: np.ndarray, place: int, codes: np.ndarray) -> np.ndarray:
-        """Distance of each query to each coded vector of a list, from lookup tables."""
-        total = np.zeros((len(queries), len(codes)))
+        """Squared distance of each query to each coded vector of a list, from lookup tables."""
+        total = np.zeros((len(queries), len(codes)), np.float32)
         for part, book, code in zip(np.array_split(queries - self.lists[place], len(self.books), axis=1), self.books, codes.T):
-            table = ((part[:, None] - book[None]) ** 2).sum(2)
-            total += table[:, code]
-        return np.sqrt(total)
+            table = ((part[:, None] - book[None]) ** 2).sum(2).astype(np.float32)
+            total += table.take(code, axis=1)
+        return total
+
+    def limits(self, errors: np.ndarray, radius: float) -> np.ndarray:
+        """Largest squared distance to each coded vector that leaves room for the vector itself within ``radius``."""
+        return (errors ** 2 + radius ** 2 + 2 * self.doubt * errors * radius + SLACK).astype(np.float32)
 
 
 def _matrix(vectors: pd.Series) -> np.ndarray:
@@ -129,7 +165,7 @@ def _search(model: Quantiser, least_cosine: float, radius: float):
         place = int(stored["list"].iloc[0])
         asked, own = _matrix(queries["vector"]), _matrix(stored["vector"])
         codes = np.frombuffer(b"".join(stored["codes"]), np.uint8).reshape(len(stored), -1)
-        reach = radius + stored["error"].values + SLACK
+        limits = model.limits(stored["error"].values, radius)
         nodes, places = np.unique(np.r_[queries["node"].values, stored["node"].values], return_inverse=True)
         asked_at, own_at = places[:len(queries)], places[len(queries):]
         # Vectors of this list ask each other both ways; those of other lists are not asked back.
@@ -137,7 +173,7 @@ def _search(model: Quantiser, least_cosine: float, radius: float):
         labels, counts = np.arange(len(nodes)), np.zeros(len(nodes), np.int64)
         for begin in range(0, len(queries), QUERY_BLOCK):
             block = slice(begin, begin + QUERY_BLOCK)
-            near = model.distances(asked[block], place, codes) <= reach
+            near = model.distances(asked[block], place, codes) <= limits
             some = np.flatnonzero(near.any(0))
             linked = near[:, some] & (asked[block] @ own[some].T >= least_cosine)
             linked &= asked_at[block, None] != own_at[some]
@@ -159,11 +195,13 @@ def _usable(vector: Column) -> Column:
 
 def _links(points: DataFrame, count: int, least_cosine: float, sample_rows: int) -> DataFrame:
     """``node, links, first`` of the ``count`` distinct vectors of one length, with a row for each list where a vector has links."""
+    lists = min(MOST_LISTS, math.ceil(count / LIST_ROWS))
+    sample_rows = max(sample_rows, SAMPLE_PER_LIST * lists)
     share = min(1.0, 2 * sample_rows / count)
     sample = points.where(F.pmod(F.xxhash64("node"), F.lit(1_000_000)) < share * 1_000_000).select("vector").limit(sample_rows).toPandas()
     if sample.empty:
         sample = points.select("vector").limit(sample_rows).toPandas()
-    model = Quantiser.fit(_matrix(sample["vector"]), min(MOST_LISTS, math.ceil(count / LIST_ROWS)))
+    model = Quantiser.fit(_matrix(sample["vector"]), lists)
     radius = math.sqrt(max(0.0, 2 - 2 * least_cosine))
 
     base = "node long, copies long, vector array<double>"
@@ -198,8 +236,8 @@ def vector_links(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     ``component_id`` is the smallest identifier that a chain of links reaches.  ``kept`` marks its row.
     Only vectors of the same length link.  NULL, empty and zero vectors, those with components that are
     NULL or not finite, and rows without an identifier link with nothing.  Repeated rows link with each
-    other.  An empty table gives an empty result.  Each length has its own quantiser, fitted on at most
-    ``sample_rows`` vectors; the index holds them all.
+    other.  An empty table gives an empty result.  Each length has its own quantiser, fitted on
+    ``sample_rows`` vectors or SAMPLE_PER_LIST for each list; the index holds them all.
     """
     vector = F.col(vector_col).cast("array<double>")
     # NaN orders above infinity, so the comparison in _usable rejects it.
