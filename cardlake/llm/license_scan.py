@@ -1,33 +1,34 @@
 """Scan of texts for known license notices.
 
-Texts are cut into overlapping windows of words.  A window holds WINDOW_SHINGLES shingles, and
-consecutive windows share the words of a shingle but one, so every shingle of the text lies in one.
-Each window's MinHash sketch is its smallest shingle hashes; every hash is a band of its own that
-retrieves the templates with the same value.  A window that shares s of its w shingles with a
-template is missed only if all b bands fall on the others, C(w - s, b) / C(w, b).  With as many
-bands as shingles nothing is missed, which notices of a single shingle need.  Retrieved templates
-are then verified by the exact share of their shingles that a stretch of adjacent windows contains.
-
-Notices shorter than a shingle are one shingle of their own length; texts are hashed at each length
-that the notices have.
-
-A text may hold several notices side by side, and similar notices match the same words.  So a match is
-dropped only if a single better one covers all of its words.
+Long notices are retrieved by MinHash.  Texts are cut into windows of WINDOW shingles that overlap by half, and
+notices into all their windows.  Each window has BANDS bands of ROWS minimal hashes; two windows that share a part s of
+their shingles agree on a band with a probability of 1 - (1 - s ** ROWS) ** BANDS.  An unchanged notice holds
+a whole window of the text, so it is retrieved for sure.  Notices with fewer than LONG shingles are too short for that
+and are looked up by each shingle; those shorter than a shingle are one shingle of their own length.
+
+Where a notice may stand, the text's shingles are compared with all of its own.  They must come in order and
+without a long gap, so a notice that stands there many times is found as often.  The exact share of the shingles found
+decides.  Of similar notices that match the same words, as two versions of one license do, the best stays; notices
+side by side all do.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardlake.llm.tables import let, store
 
 SHINGLE_WORDS = 5
-WINDOW_SHINGLES = 8
-BANDS = 8
 CONTAINMENT = 0.8
+#: Shingles of a window, its bands, and the minimal hashes of a band.
+WINDOW, BANDS, ROWS = 8, 3, 2
+#: Shingles from which on a notice is retrieved by its bands.
+LONG = 16
+#: Words of the blocks in which overlapping matches meet.
+BLOCK_WORDS = 64
 
 _GNU_HEADER = ("This {} is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published by "
                "the Free Software Foundation, either version {} of the License, or (at your option) any later version")
@@ -76,66 +77,90 @@ def _words(text: Column) -> Column:
 
 
 def _shingles(words: Column, length: int) -> Column:
-    """Hashes of the shingles of ``length`` words in order; NULL if there are fewer words."""
-    return F.when(F.size(words) >= length, F.transform(
-        F.slice(words, 1, F.greatest(F.size(words) - (length - 1), F.lit(0))),
-        lambda word, i: F.xxhash64(word, *(F.get(words, i + k) for k in range(1, length)))))
+    """Hashes of the shingles of ``length`` words in order."""
+    return F.transform(F.slice(words, 1, F.greatest(F.size(words) - (length - 1), F.lit(0))),
+                       lambda word, i: F.xxhash64(word, *(F.get(words, i + k) for k in range(1, length))))
 
 
-def _by_length(text: Column, lengths: Iterable[int]) -> Column:
-    """The shingles of a text for each length, as structs of ``length`` and ``all``."""
-    return let(_words(text), lambda w: F.array(*(
-        F.struct(F.lit(n).alias("length"), _shingles(w, n).alias("all")) for n in lengths)))
+def window_bands(shingles: Column, step: int) -> Column:
+    """The bands of all windows that begin ``step`` shingles apart, in one array; none for fewer shingles than a window has."""
 
+    def sketched(hashes: list[Column]) -> Column:
+        starts = F.sequence(F.lit(1), F.size(shingles) - (WINDOW - 1), F.lit(step))
+        return F.flatten(F.transform(starts, lambda i: F.array(*(
+            F.xxhash64(F.lit(band), *(F.array_min(F.slice(h, i, WINDOW)) for h in hashes[band * ROWS:(band + 1) * ROWS])) for band in range(BANDS)))))
 
-def license_matches(docs: DataFrame, notices: Mapping[str, list[str]] = NOTICES, id_col: str = "doc_id",
-                    text_col: str = "text", bands: int = BANDS) -> DataFrame:
+    def hashed(seed: int) -> Column:
+        return F.transform(shingles, lambda s: F.xxhash64(s, F.lit(seed)))
+
+    every = F.array(*map(hashed, range(BANDS * ROWS)))
+    return F.when(F.size(shingles) >= WINDOW, let(every, lambda e: sketched([e[i] for i in range(BANDS * ROWS)]))).otherwise(
+        F.array().cast("array<long>"))
+
+
+def _templates(spark: SparkSession, notices: Mapping[str, list[str]]) -> DataFrame:
+    """``license, wording, length, size, place, shingle``: the notices' shingles of ``length`` words, ``size`` in each."""
+    listed = [(name, i, text) for name, texts in sorted(notices.items()) for i, text in enumerate(texts)]
+    words = spark.createDataFrame(listed, "license string, wording int, notice string").withColumn("words", _words(F.col("notice")))
+    length = F.least(F.size("words"), F.lit(SHINGLE_WORDS))
+    cut = F.coalesce(*(F.when(length == n, _shingles(F.col("words"), n)) for n in range(1, SHINGLE_WORDS + 1)))
+    # Shingles that a notice repeats don't tell where one stands in it.
+    once = F.filter("all", lambda s: F.size(F.filter("all", lambda t: t == s)) == 1)
+    return (words.where("size(words) > 0").select("license", "wording", length.alias("length"), cut.alias("all"))
+            .withColumn("own", F.when(F.size(once) > 0, once).otherwise(F.slice("all", 1, 1)))
+            .select("license", "wording", "length", "all", F.size("own").alias("size"), F.posexplode("own").alias("place", "shingle")))
+
+
+def license_matches(docs: DataFrame, notices: Mapping[str, list[str]] = NOTICES, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id, license, first_word, last_word, containment`` for each notice found in a text.
 
-    The word numbers bound the windows that hold the notice.  Where several notices match the
-    same words, as two versions of one license do, the one contained best is returned.
-    ``notices`` is a short list given by the caller and is broadcast; those without a word are
-    ignored.  NULL and empty texts, and an empty table, give no rows.  Repeated rows with one
-    identifier count as one document.
+    Words are counted from 0.  ``notices`` is a short list given by the caller; those without a word are ignored.  NULL and
+    empty texts, and an empty table, give no rows.  Each row is a text of its own, also without an identifier or with one
+    that others have.
     """
-    spark = docs.sparkSession
-    listed = [(name, i, text) for name, texts in sorted(notices.items()) for i, text in enumerate(texts)]
-    templates = (spark.createDataFrame(listed, "license string, wording int, notice string")
-                 .withColumn("own", F.least(F.size(_words(F.col("notice"))), F.lit(SHINGLE_WORDS))))
-    lengths = [r["own"] for r in templates.select("own").where("own > 0").distinct().collect()] or [SHINGLE_WORDS]
-    templates = (templates.select("license", "wording", "own", F.inline(_by_length(F.col("notice"), lengths))).where("length = own")
-                 .select("license", "wording", "length", F.array_distinct("all").alias("template")))
-    bands_of_templates = templates.select("*", F.explode("template").alias("band"))
-
-    shingled = docs.select(F.col(id_col).alias("doc_id"), F.inline(_by_length(F.col(text_col), lengths)))
-    cut = let(F.col("all"), lambda s: F.when(s.isNotNull(), F.transform(
-        F.sequence(F.lit(1), F.size(s), F.lit(WINDOW_SHINGLES)), lambda i: F.slice(s, i, WINDOW_SHINGLES))))
-    windows = shingled.select("doc_id", F.posexplode(cut).alias("place", "shingles"))
-    sketched = windows.select("*", F.explode(F.slice(F.sort_array("shingles"), 1, bands)).alias("band"))
-    found = (sketched.join(F.broadcast(bands_of_templates), "band")
-             .groupBy("doc_id", "license", "wording", "place")
-             .agg(F.first("length").alias("length"), F.first("template").alias("template"), F.first("shingles").alias("shingles")))
-
-    # Words of the text that the shared shingles of a window cover.
-    covered = F.flatten(F.transform("shingles", lambda s, i: F.when(F.array_contains("template", s), let(
-        F.col("place") * WINDOW_SHINGLES + i, lambda at: F.sequence(at, at + F.col("length") - 1))).otherwise(F.array().cast("array<int>"))))
-
-    # Windows without a gap between them form a stretch, which may hold the whole notice.
-    along = Window.partitionBy("doc_id", "license", "wording").orderBy("place")
-    stretches = (found.withColumn("words", covered).withColumn("stretch", F.col("place") - F.row_number().over(along))
-                 .groupBy("doc_id", "license", "wording", "stretch")
-                 .agg(F.min("place").alias("first"), F.max("place").alias("last"), F.first("length").alias("length"),
-                      F.first("template").alias("template"), F.array_distinct(F.flatten(F.collect_list("words"))).alias("words"),
-                      F.array_distinct(F.flatten(F.collect_list(F.array_intersect("shingles", "template")))).alias("shared"))
-                 .withColumn("containment", F.size("shared") / F.size("template"))
-                 .where(F.col("containment") >= CONTAINMENT))
-    matches = store(stretches.select(
-        "doc_id", "license", (F.col("first") * WINDOW_SHINGLES).alias("first_word"),
-        ((F.col("last") + 1) * WINDOW_SHINGLES + F.col("length") - 2).alias("last_word"), "containment", "words",
-        F.array_min("words").alias("word"), F.struct(-F.col("containment"), -F.size("template"), "license", "wording").alias("rank")),
-        "license-matches")
-    # A match that covers another one's words covers the first of them.
-    better = matches.select(F.col("doc_id").alias("doc"), F.col("rank").alias("better"), F.col("words").alias("wider"), F.explode("words").alias("at"))
-    covers = (F.col("doc_id").eqNullSafe(F.col("doc")) & (F.col("word") == F.col("at")) & (F.col("better") < F.col("rank"))
-              & (F.size(F.array_except("words", "wider")) == 0))
-    return matches.join(better, covers, "left_anti").select("doc_id", "license", "first_word", "last_word", "containment")
+    templates = _templates(docs.sparkSession, notices)
+    rows = templates.collect()
+    if not rows:
+        return docs.where("false").select(F.col(id_col).alias("doc_id"), *(F.lit(None).cast(t).alias(n) for n, t in (
+            ("license", "string"), ("first_word", "int"), ("last_word", "int"), ("containment", "double"))))
+    long_ones = templates.where(F.col("size") >= LONG)
+    bands = {b for r in long_ones.where("place = 0").select(window_bands(F.col("all"), 1).alias("bands")).collect() for b in r["bands"]}
+
+    def hits(words: Column, length: int) -> Column:
+        """Where the text has shingles of the notices; those of long ones count only in texts with a common band."""
+
+        def among(shingles: Column, known: set[int]) -> Column:
+            return F.filter(F.transform(shingles, lambda s, i: F.struct(F.lit(length).alias("words"), i.alias("at"), s.alias("found"))),
+                            lambda hit: hit["found"].isin(*known))
+
+        short = {r["shingle"] for r in rows if r["length"] == length and r["size"] < LONG}
+        every = short | {r["shingle"] for r in rows if r["length"] == length}
+        if every == short:
+            return let(_shingles(words, length), lambda s: among(s, short))
+        return let(_shingles(words, length), lambda s: F.when(
+            F.exists(window_bands(s, WINDOW // 2), lambda band: band.isin(*bands)), among(s, every)).otherwise(among(s, short)))
+
+    lengths = sorted({r["length"] for r in rows})
+    texts = docs.select(F.monotonically_increasing_id().alias("text"), F.col(id_col).alias("doc_id"), F.col(text_col).alias("body"))
+    found = texts.select("text", "doc_id", F.inline(let(_words(F.col("body")), lambda w: F.concat(*(hits(w, n) for n in lengths)))))
+    found = store(found, "license-shingles")
+
+    known = F.broadcast(templates.drop("all"))  # as long as the caller's list
+    placed = found.join(known, (found["found"] == known["shingle"]) & (found["words"] == known["length"]))
+    along = Window.partitionBy("text", "license", "wording").orderBy("at")
+    begins = (F.col("place") <= F.lag("place").over(along)) | (F.col("at") - F.lag("at").over(along) > F.col("size"))
+    matches = (placed.withColumn("begins", F.coalesce(begins, F.lit(True)).cast("int"))
+               .withColumn("match", F.sum("begins").over(along))
+               .groupBy("text", "doc_id", "license", "wording", "match", "size")
+               .agg(F.min("at").alias("first_word"), F.max(F.col("at") + F.col("length") - 1).alias("last_word"), F.count("*").alias("shared"))
+               .withColumn("containment", F.col("shared") / F.col("size")).where(F.col("containment") >= CONTAINMENT)
+               .select("text", "doc_id", "license", "first_word", "last_word", "containment",
+                       F.struct(-F.col("containment"), -F.col("size"), "license", "wording").alias("rank")))
+    matches = store(matches, "license-matches")
+    # A match that covers another one also covers the block of words in which that begins.
+    block = F.floor(F.col("first_word") / BLOCK_WORDS)
+    better = matches.select(F.col("text").alias("same"), F.col("rank").alias("better"), F.col("first_word").alias("from"), F.col("last_word").alias("to"),
+                            F.explode(F.sequence(block, F.floor(F.col("last_word") / BLOCK_WORDS))).alias("block"))
+    covered = ((F.col("text") == F.col("same")) & (block == F.col("block")) & (F.col("better") < F.col("rank"))
+               & (F.col("from") <= F.col("first_word")) & (F.col("to") >= F.col("last_word")))
+    return matches.join(better, covered, "left_anti").select("doc_id", "license", "first_word", "last_word", "containment")

@@ -4,6 +4,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cardlake.llm import license_scan, personal_data, toxicity, url_filter
 
@@ -46,6 +47,41 @@ def test_notices_side_by_side_are_all_found(spark):
     assert found == [(0, "CC-BY-NC-4.0"), (0, "MIT"), (1, "GPL-2.0"), (1, "GPL-3.0"), (2, "GPL-3.0"), (2, "LicenseRef-All-Rights-Reserved")]
 
 
+def test_a_notice_repeated_very_often_is_found_as_often(spark):
+    found = license_scan.license_matches(docs(spark, ["All rights reserved. " * 100_000])).collect()
+    assert sorted((r.first_word, r.last_word) for r in found) == [(3 * i, 3 * i + 2) for i in range(100_000)]
+
+
+def test_windows_agree_on_a_band_as_often_as_stated(spark):
+    rng = np.random.default_rng(8)
+    pairs = []
+    for _ in range(4000):  # windows of 8 shingles that share 6, a similarity of 0.6
+        own = rng.integers(0, 2 ** 62, 10).tolist()
+        pairs.append((own[:8], own[2:]))
+    table = spark.createDataFrame(pairs, "a array<long>, b array<long>")
+    agree = table.where(F.arrays_overlap(license_scan.window_bands(F.col("a"), 1), license_scan.window_bands(F.col("b"), 1))).count()
+    assert agree / 4000 == pytest.approx(1 - (1 - 0.6 ** license_scan.ROWS) ** license_scan.BANDS, abs=0.03)
+
+
+def test_edited_notices_are_found_by_the_share_of_their_shingles(spark):
+    rng = np.random.default_rng(9)
+    notice = [f"w{i}" for i in range(60)]
+    texts, shares = [], []
+    for _ in range(150):
+        own = notice.copy()
+        for at in rng.choice(60, rng.integers(0, 4), replace=False):
+            own[at] = "other"
+        texts.append(" ".join(["x y z"] * rng.integers(0, 9) + own + ["z y"] * rng.integers(0, 9)))
+        shares.append(sum(own[i:i + 5] == notice[i:i + 5] for i in range(56)) / 56)
+    found = {r.doc_id: r.containment for r in license_scan.license_matches(docs(spark, texts), {"Own": [" ".join(notice)]}).collect()}
+    assert found == {i: share for i, share in enumerate(shares) if share >= 0.8}
+
+
+def test_texts_without_or_with_one_identifier_stay_apart(spark):
+    table = spark.createDataFrame([(None, "Released under the"), (None, "MIT License"), (1, "Licensed under CC0 1.0"), (1, "Licensed under CC0 1.0")], "doc_id long, text string")
+    assert [tuple(r) for r in license_scan.license_matches(table).collect()] == [(1, "CC0-1.0", 0, 4, 1.0)] * 2
+
+
 def by_hand(text):
     """Base spans by plain regular expressions."""
     spans = []
