@@ -20,6 +20,7 @@ from cardlake.operators.quality import rejected_rows, require_non_empty, valid_r
 from cardlake.operators.reshape import stamp_lineage
 from cardlake.plans.audits import REQUIRED_COLUMNS, require_valid_raw_schemas
 from cardlake.plans.conform import CARD_OUTPUT, TRANSACTION_OUTPUT, USER_OUTPUT, label_entries
+from cardlake.plans.erasure import add_erased_clients, erased_clients, forgotten_transactions, without_clients
 from cardlake.plans.gold import GOLD_COLUMNS, gold_fraud_analytics
 from cardlake.plans.reports import customer_card_analysis
 from cardlake.plans.silver import (
@@ -78,6 +79,11 @@ class Lake:
     def gold_fraud_analytics(self) -> str:
         return join_path(self.root, "gold/fraud_analytics")
 
+    def tables(self) -> dict[str, str]:
+        """Every stored table by the name that a refresh reports it under."""
+        return {name: getattr(self, name) for name in ("silver_transactions", "quarantine_transactions", "silver_cards", "silver_users",
+                                                       "silver_mcc", "silver_fraud_labels", "gold_fraud_analytics")}
+
     def report(self, name: str) -> str:
         return join_path(self.root, "reports", name)
 
@@ -128,14 +134,17 @@ def raw_to_silver(spark: SparkSession, feeds: dict[str, DataFrame], lake: Lake,
     return _counts(spark, rows)
 
 
-def fraud_labels_to_silver(spark: SparkSession, docs: DataFrame, path: str, run: RunIdentity) -> DataFrame:
+def fraud_labels_to_silver(spark: SparkSession, docs: DataFrame, path: str, run: RunIdentity,
+                           without: DataFrame | None = None) -> DataFrame:
     """Writes the silver label table, refusing to replace it with nothing.
 
     The emptiness test runs on the flattened entries before any write, so a run
     whose files are all malformed fails and leaves the previous table untouched.
+    Labels of the ``transaction_id`` values in ``without`` are left out.
     """
     require_non_empty(label_entries(docs), "fraud label files")
-    n = _write_counted(silver_fraud_labels(docs, run), path)
+    labels = silver_fraud_labels(docs, run)
+    n = _write_counted(labels if without is None else labels.join(without, "transaction_id", "left_anti"), path)
     return _counts(spark, [("silver_fraud_labels", n)])
 
 
@@ -179,18 +188,36 @@ def end_to_end_refresh(spark: SparkSession, landing: str, lake: Lake, database:
     """Raw to silver, labels to silver, gold, then catalog registration, in order.
 
     Each stage starts only after the previous one succeeded; an exception stops the
-    rest.  Returns the row counts written and the catalog registration report.
+    rest.  Deliveries of clients erased from the lake are left out.  Returns the row counts
+    written and the catalog registration report.
     """
     feeds = {n: read_feed(spark, landing, n) for n in REQUIRED_COLUMNS}
     require_valid_raw_schemas(feeds, tuple(feeds))
+    erased, forgotten = erased_clients(spark, lake.root), None
+    if erased is not None:
+        forgotten = forgotten_transactions(feeds[TRANSACTIONS], erased)
+        feeds = without_clients(feeds, erased)
     counts = raw_to_silver(spark, feeds, lake, run).collect()
-    counts += fraud_labels_to_silver(spark, feeds[LABEL_DOCS], lake.silver_fraud_labels, run).collect()
+    counts += fraud_labels_to_silver(spark, feeds[LABEL_DOCS], lake.silver_fraud_labels, run, forgotten).collect()
     gold_rows = write_gold(spark, build_gold_from_lake(spark, lake, run), lake)
     counts.append(("gold_fraud_analytics", gold_rows))
     registered = catalog_register(spark, database, lake_tables(landing, lake))
     return _counts(spark, [(r[0], r[1]) for r in counts]), registered
 
 
+def erase_clients(spark: SparkSession, landing: str, lake: Lake, clients: DataFrame, database: str, run: RunIdentity) -> DataFrame:
+    """Erases the client ids in ``clients`` from every table of a lake and keeps them out of later refreshes.
+
+    Afterwards each table holds what a refresh would store had these clients never been delivered.  Returns
+    ``table_name, rows_before, rows_after``.
+    """
+    before = {name: spark.read.parquet(path).count() for name, path in lake.tables().items()}
+    add_erased_clients(spark, lake.root, clients)
+    counts, _ = end_to_end_refresh(spark, landing, lake, database, run)
+    return spark.createDataFrame([(r["table_name"], before[r["table_name"]], r["row_count"]) for r in counts.collect()],
+                                 "table_name string, rows_before bigint, rows_after bigint")
+
+
 def store_report(spark: SparkSession, df: DataFrame, table: str, location: str) -> DataFrame:
     """Stores a result as a named Snappy Parquet table at ``location`` and returns it as stored."""
     db, _, name = table.rpartition(".")

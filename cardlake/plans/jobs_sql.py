@@ -5,7 +5,6 @@ from __future__ import annotations
 from cardlake.plans.silver_sql import (
     CARD_COLUMNS,
     CONFORMED_CARDS,
-
     CONFORMED_USERS,
     GOLD_CTE,
     SILVER_TX,
@@ -52,6 +51,8 @@ WHERE (transaction_year, transaction_month) =
 
 INCREMENTAL_TRANSACTIONS_MERGE = f"WITH {SILVER_TX} SELECT {TX_COLUMNS} FROM silver_tx"
 
+GOLD_INCREMENTAL_REFRESH = f"WITH {GOLD_CTE} SELECT * FROM gold"
+
 _CARD_REST = [c.strip() for c in CARD_COLUMNS.split(",")[1:]]
 _USER_REST = [c.strip() for c in USER_COLUMNS.split(",")[1:]]
 

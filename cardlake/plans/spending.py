@@ -183,12 +183,11 @@ def amount_outliers_per_client(tx: DataFrame, threshold: float = 3.0) -> DataFra
     Client statistics are one aggregate (partial before the shuffle) joined back on
     client id; adaptive execution splits the join for a very busy client.
     """
-    # Exact sums, so that clients whose amounts are all equal have a deviation of exactly zero.
-    n, total = F.count(F.lit(1)), F.sum("amount")
-    spread = n.cast("decimal(12,0)") * F.sum((F.col("amount") * F.col("amount")).cast("decimal(26,4)")).cast("decimal(26,4)") \
-        - total.cast("decimal(19,2)") * total.cast("decimal(19,2)")
+    amount = F.col("amount").cast("double")
     stats = tx.groupBy("client_id").agg(
-        (total.cast("double") / n).alias("client_mean"), (F.sqrt(spread.cast("double")) / n).alias("client_std"))
+        (F.sum("amount").cast("double") / F.count(F.lit(1))).alias("client_mean"),
+        # Rounding may leave equal amounts a deviation, which is exactly zero.
+        F.when(F.min("amount") < F.max("amount"), F.stddev_pop(amount)).otherwise(0.0).alias("client_std"))
     joined = tx.select("transaction_id", "client_id", "amount").join(stats, "client_id")
     dev = F.col("amount").cast("double") - F.col("client_mean")
     return (joined.where((F.col("client_std") > 0) & (F.abs(dev) > F.lit(threshold) * F.col("client_std")))

@@ -41,15 +41,18 @@ def scan_parquet_table(spark: SparkSession, name_or_path: str) -> DataFrame:
     return spark.read.parquet(name_or_path)
 
 
-def scan_csv_strings(spark: SparkSession, path: str) -> DataFrame:
+def scan_csv_strings(spark: SparkSession, path: str | list[str], keep: dict[str, str] | None = None) -> DataFrame:
     """Headed CSV with every column as text.
 
     Columns bind by header name, never by position; files in one directory whose
-    headers differ are refused instead of being silently mislabelled.  Empty fields
-    are NULL, short rows are padded and extra fields dropped.
+    headers differ are refused instead of being silently mislabelled.  Quotes inside a
+    quoted field are doubled, and backslashes are ordinary characters.  Empty fields, quoted
+    or not, are NULL, short rows are padded and extra fields dropped.  ``keep`` names further columns
+    for properties of the file, such as ``{"src_file": "file_path"}``.
     """
-    return (spark.read.option("header", True).option("inferSchema", False)
+    rows = (spark.read.option("header", True).option("inferSchema", False).option("escape", '"')
             .option("enforceSchema", False).option("mode", "PERMISSIVE").csv(path))
+    return rows.select(*(F.nullif(F.col(f"`{c}`"), F.lit("")).alias(c) for c in rows.columns), *(F.col(f"_metadata.{c}").alias(name) for name, c in (keep or {}).items()))
 
 
 def scan_json_multiline(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:

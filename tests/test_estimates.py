@@ -43,6 +43,15 @@ def test_quantile_sketch_rank_error(spark, medium):
             assert below - 0.01 * n <= p * n <= at_most + 0.01 * n
 
 
+def test_outliers_among_the_largest_amounts(spark):
+    amounts = ["9999999999999999.99"] * 3 + ["1.00"] * 40
+    tx = spark.createDataFrame([(i, 1, a) for i, a in enumerate(amounts)] + [(99 + i, 2, "0.07") for i in range(30)],
+                               "transaction_id long, client_id long, amount string").withColumn("amount", F.col("amount").cast("decimal(18,2)"))
+    rows = spending.amount_outliers_per_client(tx).collect()
+    assert [r.transaction_id for r in sorted(rows)] == [0, 1, 2]
+    assert all(math.isclose(r.z, math.sqrt(40 / 3), rel_tol=1e-9) for r in rows)
+
+
 def test_stratified_sample(spark, small):
     gold = build_gold(spark, small)
     s1 = behaviour.stratified_fraud_sample(gold, 0.2, seed=5)

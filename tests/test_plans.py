@@ -1,5 +1,5 @@
 """Physical-plan checks: no Python per row, pruned scans, partition pruning,
-map-side de-duplication and a broadcast only for the small code table."""
+map-side de-duplication and joins chosen by size."""
 
 import pytest
 
@@ -46,10 +46,12 @@ def test_report_over_stored_gold_reads_five_columns(spark, small, tmp_path):
     assert "PartitionFilters: [isnotnull(transaction_year" in plan(month)
 
 
-def test_only_the_code_table_is_broadcast_by_hint(spark, small):
+def test_dimension_joins_become_broadcasts_by_measured_size(spark, small):
     gold = build_gold(spark, small, RUN)
-    logical = gold._jdf.queryExecution().optimizedPlan().toString()
-    assert logical.count("strategy=broadcast") == 1
+    assert "strategy=broadcast" not in gold._jdf.queryExecution().optimizedPlan().toString()
+    gold.collect()  # the final plan of an adaptive query is known once it has run
+    final = plan(gold).split("== Initial Plan ==")[0]
+    assert final.count("BroadcastHashJoin") == 4 and "SortMergeJoin" not in final
 
 
 def test_reports_read_only_the_feeds_they_need(spark, small):
