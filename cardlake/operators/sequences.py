@@ -73,6 +73,19 @@ def running_max_in_sequence(df: DataFrame, key: str, order: Sequence[str], bucke
         "__b", "__k", "__v", "__run", "__ck", "__cb", "__carry")
 
 
+def running_sums_in_sequence(df: DataFrame, key: str, order: Sequence[str], bucket: Column, values: dict[str, Column]) -> DataFrame:
+    """Adds for each of ``values`` its sum over the key's rows up to and including this one; NULLs count as 0."""
+    d = df.withColumns({"__b": bucket, "__k": sort_key(order), **{name: F.coalesce(value, F.lit(0)).cast("bigint") for name, value in values.items()}})
+    totals = d.groupBy(key, "__b").agg(*(F.sum(name).alias(name) for name in values))
+    before = Window.partitionBy(key).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
+    carry = totals.select(F.col(key).alias("__ck"), F.col("__b").alias("__cb"), *(F.sum(name).over(before).alias(f"__before_{name}") for name in values))
+    inner = Window.partitionBy(key, "__b").orderBy("__k").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    d = d.withColumns({name: F.sum(name).over(inner) for name in values})
+    j = d.join(carry, (F.col(key) == F.col("__ck")) & (F.col("__b") == F.col("__cb")), "left")
+    return j.withColumns({name: F.col(name) + F.coalesce(f"__before_{name}", F.lit(0)) for name in values}).drop(
+        "__b", "__k", "__ck", "__cb", *(f"__before_{name}" for name in values))
+
+
 def trailing_window_sums(df: DataFrame, key: str, ts: str, window_micros: int,
                          measures: dict[str, Column], exclusive_lower: bool = True,
                          include_current: bool = True, bucket_windows: int = 2) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from cardlake.plans.silver_sql import CARD_ORDER, CONFORMED_CARDS, CONFORMED_USERS, SILVER_MCC_CTE, SILVER_TX, USER_ORDER
+from cardlake.plans.silver_sql import CARD_ORDER, CONFORMED_CARDS, CONFORMED_USERS, SILVER_LABELS_CTE, SILVER_MCC_CTE, SILVER_TX, USER_ORDER
 
 
 def _last(order: str) -> str:
@@ -48,3 +48,19 @@ velocity AS (
 )"""
 
 CARD_VELOCITY_FEATURES = f"WITH {SILVER_TX}, {VELOCITY_CTE} SELECT * FROM velocity"
+
+FRAUD_TRAINING_SET = f"""WITH {SILVER_TX}, {CONTEXT_CTE}, {VELOCITY_CTE}, {SILVER_LABELS_CTE},
+known AS (
+  SELECT t.transaction_id, e.transaction_id AS earlier_id,
+         CASE WHEN bool_or(l.is_fraud = false) THEN false WHEN bool_or(l.is_fraud) THEN true END AS is_fraud
+  FROM silver_tx t JOIN silver_tx e ON e.merchant_id = t.merchant_id AND e.transaction_timestamp < t.transaction_timestamp
+  JOIN label_entries l ON l.transaction_id = e.transaction_id AND l.landed_at < t.transaction_timestamp
+  GROUP BY ALL
+),
+history AS (SELECT transaction_id, count(is_fraud) AS labels, count(*) FILTER (is_fraud) AS fraud FROM known GROUP BY transaction_id)
+SELECT t.transaction_id, t.transaction_timestamp, t.amount, t.transaction_method, t.mcc, v.count_1h, v.amount_1h, v.count_24h, v.amount_24h,
+       c.credit_limit, c.card_on_dark_web, c.credit_score, c.debt_to_income_ratio,
+       coalesce(h.labels, 0) AS merchant_known_labels, coalesce(h.fraud, 0) AS merchant_known_fraud, l.is_fraud,
+       CASE WHEN t.transaction_timestamp >= TIMESTAMP '2019-01-01' THEN 'test' ELSE 'train' END AS split
+FROM silver_tx t JOIN silver_labels l USING (transaction_id) JOIN velocity v USING (transaction_id) JOIN context c USING (transaction_id)
+LEFT JOIN history h USING (transaction_id) WHERE l.is_fraud IS NOT NULL"""

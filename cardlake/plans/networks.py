@@ -84,7 +84,7 @@ def merchant_sequences_before_fraud(gold: DataFrame, days: int = 30, least_cards
     rows = gold.select("card_id", *MOMENT, "mcc", "is_fraud")
     first_fraud = F.min(F.when(F.col("is_fraud"), F.col("transaction_timestamp")))
     ends = rows.groupBy("card_id").agg(first_fraud.isNotNull().alias("defrauded"), F.coalesce(first_fraud, F.max("transaction_timestamp")).alias("end"))
-    before = (rows.join(ends, "card_id").where((F.col("transaction_timestamp") < F.col("end")) & (F.col("transaction_timestamp") >= F.col("end") - F.expr(f"INTERVAL {int(days)} DAYS")))
+    before = (rows.join(ends, "card_id").where((F.col("transaction_timestamp") < F.col("end")) & (F.col("transaction_timestamp") >= F.col("end") - F.make_dt_interval(hours=F.lit(24 * days))))
               .select(F.struct("card_id", "mcc").alias("use"), "defrauded", *MOMENT))
     # A purchase continues a match that ends between the card's previous purchase of the same code and itself.
     uses = previous_in_sequence(before, "use", MOMENT, time_bucket(F.col("transaction_timestamp"), MICROS_PER_DAY), MOMENT)

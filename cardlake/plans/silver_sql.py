@@ -171,11 +171,11 @@ SILVER_MCC = f"WITH {SILVER_MCC_CTE} SELECT *, {LINEAGE} FROM silver_mcc"
 
 LABEL_ENTRIES = f"""
 label_map AS (
-  SELECT doc_id, unnest(map_entries(json_transform(json_extract(body, '$.target'), '"MAP(VARCHAR, VARCHAR)"'))) AS e
+  SELECT doc_id, {UTC_LANDED}, unnest(map_entries(json_transform(json_extract(body, '$.target'), '"MAP(VARCHAR, VARCHAR)"'))) AS e
   FROM fraud_docs WHERE json_valid(body)
 ),
 label_entries AS (
-  SELECT doc_id, {integer_part('e.key', 'BIGINT')} AS transaction_id, {yes_no('e.value')} AS is_fraud
+  SELECT doc_id, landed_at, {integer_part('e.key', 'BIGINT')} AS transaction_id, {yes_no('e.value')} AS is_fraud
   FROM label_map WHERE {integer_part('e.key', 'BIGINT')} IS NOT NULL
 )"""
 
