@@ -5,10 +5,13 @@ from __future__ import annotations
 from cardlake.plans.silver_sql import (
     CARD_COLUMNS,
     CONFORMED_CARDS,
+    CONFORMED_TX,
     CONFORMED_USERS,
     GOLD_CTE,
+    LABEL_ENTRIES,
     SILVER_TX,
     TX_COLUMNS,
+    TX_ORDER,
     USER_COLUMNS,
 )
 
@@ -110,3 +113,16 @@ SELECT t.transaction_id, t.card_id, t.client_id, t.transaction_timestamp, t.amou
        t.merchant_id
 FROM silver_tx t JOIN silver_cards c ON c.card_id = t.card_id WHERE c.card_on_dark_web"""
 
+
+STREAMING_LABEL_JOIN = f"""WITH {CONFORMED_TX}, {LABEL_ENTRIES},
+matches AS (
+  SELECT t.*, l.is_fraud, l.landed_at AS label_landed_at FROM checked_tx t JOIN label_entries l USING (transaction_id)
+  WHERE t.rejection_reason IS NULL AND l.landed_at BETWEEN t.landed_at - INTERVAL 120 DAYS AND t.landed_at + INTERVAL 120 DAYS
+),
+lines AS (SELECT * FROM matches QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY {TX_ORDER}) = 1),
+labels AS (
+  SELECT transaction_id, is_fraud, label_landed_at AS labelled_at FROM matches
+  QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY is_fraud ASC NULLS LAST, label_landed_at) = 1
+)
+SELECT transaction_id, transaction_timestamp, client_id, card_id, merchant_id, amount, b.is_fraud, labelled_at
+FROM lines a JOIN labels b USING (transaction_id)"""
