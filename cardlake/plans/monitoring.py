@@ -2,27 +2,35 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cardlake.functions import utc_date
+from cardlake.functions import lenient_long, parse_json_field_map, parse_yes_no, utc_date
 from cardlake.plans.audits import client_card_mismatch
 from cardlake.plans.behaviour import duplicate_charge_detection, impossible_travel
-from cardlake.plans.conform import CARD_OUTPUT, conform_transactions
+from cardlake.plans.conform import CARD_OUTPUT, LABEL_FIELD, conform_cards, conform_transactions, conform_users
 from cardlake.plans.gold import gold_with
 from cardlake.plans.jobs import store_and_read
 from cardlake.plans.reports import expired_card_use, use_before_account_open
-from cardlake.plans.silver import TRANSACTION_PARTITIONS, silver_cards, silver_transactions
+from cardlake.plans.silver import TRANSACTION_PARTITIONS, silver_cards, silver_transactions, validated_transactions
 from cardlake.plans.spending import amount_outliers_per_client
 from cardlake.session import RunIdentity, work_dir
-from cardlake.sources.landing import CARDS, LABEL_DOCS, TRANSACTIONS, read_feed
+from cardlake.sources.landing import CARDS, LABEL_DOCS, TRANSACTIONS, USERS, read_feed
 
 WATCHED = ("transaction_method", "merchant_state", "mcc", "transaction_errors")
 #: Distinct amounts depend on the number of lines, so chance is judged as for this many values.
 AMOUNT_VALUES = 4
 SKETCH_BITS = 14
+# Delivered fields that are more than text, with the typed columns that hold them.
+TYPED_TRANSACTION_FIELDS = {"id": "transaction_id", "date": "transaction_timestamp", "client_id": "client_id", "card_id": "card_id",
+                            "amount": "amount", "merchant_id": "merchant_id", "mcc": "mcc"}
+TYPED_CARD_FIELDS = {"id": "card_id", "client_id": "client_id", "expires": "expiry_date", "acct_open_date": "account_open_date",
+                     **{c: c for c in ("has_chip", "num_cards_issued", "credit_limit", "year_pin_last_changed", "card_on_dark_web")}}
+TYPED_USER_FIELDS = {"id": "client_id", **{c: c for c in ("current_age", "retirement_age", "birth_year", "birth_month", "latitude", "longitude", "per_capita_income",
+                                                         "yearly_income", "total_debt", "credit_score", "num_credit_cards")}}
 
 
 def delivery_drift(raw: DataFrame, tolerance: float = 0.1) -> DataFrame:
@@ -55,6 +63,49 @@ def delivery_drift(raw: DataFrame, tolerance: float = 0.1) -> DataFrame:
     return by_value.unionByName(by_amount).select(*delivery, "distance", chance.alias("chance"), (F.col("distance") - chance > tolerance).alias("drifted"))
 
 
+def data_quality_dashboard(lines: DataFrame, cards: DataFrame, users: DataFrame, labels: DataFrame) -> DataFrame:
+    """For each raw feed and month of arrival, how many delivered rows fail each quality check.
+
+    Rows of transactions, cards and holders are checked for mandatory fields, for text that its column's type can't hold, and for
+    repeated ids: an id counts once, in the month it first arrived.  Label files are checked for their form and for entries
+    without a usable id or label.  Checks that nothing fails are listed too.
+    """
+    def typed(raw: DataFrame, conform: Callable[..., DataFrame], columns: dict[str, str]) -> DataFrame:
+        """Rows with ``lost``: whether some delivered text has no value in its typed column."""
+        delivered = F.struct(*(F.col(c).cast("string").alias(c) for c in columns)).alias("delivered")
+        rows = conform(raw.select("*", delivered), keep=("landed_at", "delivered"))
+        lost = reduce(Column.__or__, ((F.trim(f"delivered.{c}") != "") & F.col(to).isNull() for c, to in columns.items()))
+        return rows.withColumn("lost", F.coalesce(lost, F.lit(False)))
+
+    tx = typed(lines, validated_transactions, TYPED_TRANSACTION_FIELDS)
+    feeds = [_failures(tx, TRANSACTIONS, "transaction_id", F.col("rejection_reason").isNotNull()),
+             _failures(typed(cards, conform_cards, TYPED_CARD_FIELDS), CARDS, "card_id", F.col("card_id").isNull()),
+             _failures(typed(users, conform_users, TYPED_USER_FIELDS), USERS, "client_id", F.col("client_id").isNull())]
+    entries = labels.select(_landed_month(), F.map_entries(parse_json_field_map("body", LABEL_FIELD)).alias("entries"))
+    unusable = F.exists("entries", lambda e: lenient_long(e["key"]).isNull() | parse_yes_no(e["value"]).isNull())
+    files = entries.groupBy("landed_month").agg(F.count(F.lit(1)).alias("rows_checked"), F.count_if(F.col("entries").isNull()).alias("file_schema"), F.count_if(unusable).alias("fraud_labels"))
+    return reduce(DataFrame.unionAll, [*feeds, _by_check(files, LABEL_DOCS, ("file_schema", "fraud_labels"))])
+
+
+def _landed_month() -> Column:
+    return F.trunc(utc_date(F.col("landed_at")), "month").cast("date").alias("landed_month")
+
+
+def _failures(rows: DataFrame, feed: str, key: str, incomplete: Column) -> DataFrame:
+    # Counted by id and month first, so an id repeated on many rows costs no more than another.
+    by_id = rows.select(key, _landed_month(), incomplete.alias("incomplete"), "lost").groupBy(key, "landed_month").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if("incomplete").alias("mandatory_fields"), F.count_if("lost").alias("data_types"))
+    first = F.row_number().over(Window.partitionBy(key).orderBy("landed_month")) == 1
+    repeats = F.when(F.col(key).isNotNull(), F.col("n") - F.col("first").cast("int")).otherwise(0)
+    months = by_id.withColumn("first", first).groupBy("landed_month").agg(F.sum("n").alias("rows_checked"), *(F.sum(c).alias(c) for c in ("mandatory_fields", "data_types")), F.sum(repeats).alias("duplicates"))
+    return _by_check(months, feed, ("mandatory_fields", "data_types", "duplicates"))
+
+
+def _by_check(months: DataFrame, feed: str, checks: Sequence[str]) -> DataFrame:
+    failed = F.inline(F.array(*(F.struct(F.lit(c).alias("check_name"), F.col(c).alias("rows_failed")) for c in checks)))
+    return months.select("landed_month", "rows_checked", failed).select(F.lit(feed).alias("feed"), "landed_month", "check_name", "rows_checked", "rows_failed")
+
+
 def fraud_check_backtest(gold: DataFrame, cards: DataFrame) -> DataFrame:
     """What each fraud check flags, how much of that is fraud, and what share of all fraud it finds.
 
@@ -106,6 +157,10 @@ def delivery_drift_job(spark: SparkSession, landing: str) -> DataFrame:
     return delivery_drift(read_feed(spark, landing, TRANSACTIONS))
 
 
+def data_quality_dashboard_job(spark: SparkSession, landing: str) -> DataFrame:
+    return data_quality_dashboard(*(read_feed(spark, landing, feed) for feed in (TRANSACTIONS, CARDS, USERS, LABEL_DOCS)))
+
+
 def fraud_check_backtest_job(spark: SparkSession, landing: str) -> DataFrame:
     """Stores gold once, as each check reads it."""
     gold = store_and_read(spark, gold_with(spark, landing, LABEL_DOCS, CARDS), work_dir(spark, "backtest"))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from cardlake.plans import audits_sql, behaviour_sql, jobs_sql, reports_sql, spending_sql
-from cardlake.plans.silver_sql import CONFORMED_TX, GOLD_CTE
+from cardlake.plans.silver_sql import CONFORMED_TX, GOLD_CTE, TX_TIMESTAMP, decimal_text, integer_part, money, month_year, yes_no
 
 DELIVERY_DRIFT = f"""WITH {CONFORMED_TX},
 lines AS (SELECT *, CAST(date_trunc('month', landed_at) AS DATE) AS landed_month FROM conformed_tx),
@@ -54,3 +54,46 @@ SELECT n.check_name, count(h.transaction_id) AS flagged, count(g.is_fraud) AS la
        count(CASE WHEN g.is_fraud THEN 1 END) / nullif((SELECT count(*) FROM gold WHERE is_fraud), 0) AS recall
 FROM names n LEFT JOIN hits h ON h.check_name = n.check_name LEFT JOIN gold g ON g.transaction_id = h.transaction_id
 GROUP BY n.check_name"""
+
+
+MONTH = "CAST(date_trunc('month', landed_at AT TIME ZONE 'UTC') AS DATE)"
+
+
+def _lost(values: dict[str, str]) -> str:
+    """Whether some delivered text has no value once typed."""
+    return " OR ".join(f"(trim({c}, ' ') <> '' AND ({typed}) IS NULL)" for c, typed in values.items())
+
+
+LOST = {
+    "card_txns": _lost({"date": TX_TIMESTAMP, "amount": money("amount"), "mcc": integer_part("mcc")}),
+    "card_accounts": _lost({**{c: month_year(c) for c in ("expires", "acct_open_date")}, **{c: yes_no(c) for c in ("has_chip", "card_on_dark_web")},
+                            **{c: integer_part(c) for c in ("num_cards_issued", "year_pin_last_changed")}, "credit_limit": money("credit_limit")}),
+    "cardholders": _lost({**{c: integer_part(c) for c in ("current_age", "retirement_age", "birth_year", "birth_month", "credit_score", "num_credit_cards")},
+                          **{c: decimal_text(c) for c in ("latitude", "longitude")}, **{c: money(c) for c in ("per_capita_income", "yearly_income", "total_debt")}}),
+}
+
+
+def _row_checks(feed: str) -> str:
+    rows = f"SELECT {MONTH} AS landed_month, count(*) AS rows_checked"
+    incomplete = (f"SELECT '{feed}' AS feed, CAST(date_trunc('month', landed_at) AS DATE) AS landed_month, 'mandatory_fields' AS check_name, count(*) AS rows_checked, "
+                  "count(rejection_reason) AS rows_failed FROM checked_tx GROUP BY ALL" if feed == "card_txns" else
+                  f"SELECT '{feed}' AS feed, landed_month, 'mandatory_fields' AS check_name, rows_checked, n AS rows_failed FROM ({rows}, count(*) FILTER (id IS NULL) AS n FROM {feed} GROUP BY ALL)")
+    return f"""{incomplete}
+UNION ALL SELECT '{feed}', *  FROM (SELECT {MONTH}, 'data_types', count(*), count(*) FILTER ({LOST[feed]}) FROM {feed} GROUP BY ALL)
+UNION ALL SELECT '{feed}', landed_month, 'duplicates', rows_checked, ids - coalesce(n, 0) FROM ({rows}, count(id) AS ids FROM {feed} GROUP BY ALL)
+  LEFT JOIN (SELECT landed_month, count(*) AS n FROM (SELECT id, min({MONTH}) AS landed_month FROM {feed} WHERE id IS NOT NULL GROUP BY id) GROUP BY ALL) USING (landed_month)"""
+
+
+DATA_QUALITY_DASHBOARD = f"""WITH {CONFORMED_TX},
+files AS (
+  SELECT {MONTH} AS landed_month, CASE WHEN json_valid(body) AND json_type(body, '$.target') = 'OBJECT'
+         THEN map_entries(json_transform(json_extract(body, '$.target'), '"MAP(VARCHAR, VARCHAR)"')) END AS entries FROM fraud_docs
+),
+file_checks AS (
+  SELECT landed_month, count(*) AS rows_checked, count(*) FILTER (entries IS NULL) AS bad_schema,
+         count(*) FILTER (len(list_filter(entries, lambda e: ({integer_part('e.key', 'BIGINT')}) IS NULL OR ({yes_no('e.value')}) IS NULL)) > 0) AS bad_labels
+  FROM files GROUP BY landed_month
+)
+{" UNION ALL ".join(map(_row_checks, LOST))}
+UNION ALL SELECT 'fraud_docs', landed_month, 'file_schema', rows_checked, bad_schema FROM file_checks
+UNION ALL SELECT 'fraud_docs', landed_month, 'fraud_labels', rows_checked, bad_labels FROM file_checks"""

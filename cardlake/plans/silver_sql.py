@@ -117,7 +117,7 @@ USER_COLUMNS = ("client_id, current_age, retirement_age, birth_year, birth_month
 USER_ORDER = ", ".join(f"{c.strip()} ASC NULLS LAST" for c in USER_COLUMNS.split(",")[1:])
 
 
-def _decimal_text(expr: str) -> str:
+def decimal_text(expr: str) -> str:
     return (f"CASE WHEN regexp_full_match(trim({expr}, ' '), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)') "
             f"THEN TRY_CAST(trim({expr}, ' ') AS DOUBLE) END")
 
@@ -127,8 +127,8 @@ typed_users AS (
   SELECT CAST(id AS BIGINT) AS client_id, {integer_part('current_age')} AS current_age,
          {integer_part('retirement_age')} AS retirement_age, {integer_part('birth_year')} AS birth_year,
          {integer_part('birth_month')} AS birth_month, trim(gender, ' ') AS gender,
-         sha256(address) AS address_hash, {_decimal_text('latitude')} AS latitude,
-         {_decimal_text('longitude')} AS longitude, {money('per_capita_income')} AS per_capita_income,
+         sha256(address) AS address_hash, {decimal_text('latitude')} AS latitude,
+         {decimal_text('longitude')} AS longitude, {money('per_capita_income')} AS per_capita_income,
          {money('yearly_income')} AS yearly_income, {money('total_debt')} AS total_debt,
          {integer_part('credit_score')} AS credit_score, {integer_part('num_credit_cards')} AS num_credit_cards,
          {UTC_LANDED}
