@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardlake.llm.gray_index import GrayIndex
-from cardlake.llm.tables import store
+from cardlake.llm.tables import only_rows, store
 from cardlake.operators.components import connected_components
 
 BITS = 64
@@ -135,21 +135,32 @@ def simhash_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     ``fingerprint`` has 16 lower-case hexadecimal digits.  Texts link when their fingerprints
     differ in at most ``max_bits`` bits, and ``component_id`` is the smallest identifier that a
     chain of links reaches.  NULL and empty texts have the fingerprint zero and link like others.
-    Rows without an identifier take part only through copies of their fingerprint.  An empty table
-    gives an empty result; further columns are ignored.
+    Rows without an identifier link like others, and a group without any has a NULL ``component_id``.
+    An empty table gives an empty result; further columns are ignored.
     """
-    rows = store(docs.select(F.col(id_col).cast("long").alias("doc_id"), fingerprint(F.col(text_col), shingle_words).alias("code")),
-                 "simhash-fingerprints")
-    prints = rows.groupBy("code").agg(F.min("doc_id").alias("node"))
-    components = fingerprint_groups(prints.where("node IS NOT NULL"), max_bits)
-    groups = prints.join(components, "node", "left").select("code", F.coalesce("component", "node").alias("component_id"))
+    found = _with_components(docs.select(F.col(id_col).cast("long").alias("doc_id"), fingerprint(F.col(text_col), shingle_words).alias("code")), max_bits)
+    return found.select("doc_id", F.lower(F.lpad(F.hex("code"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def _with_components(rows: DataFrame, max_bits: int) -> DataFrame:
+    """``rows`` (``doc_id``, ``code`` and others) with the ``component`` of their code and its smallest identifier, ``component_id``."""
+    rows = store(rows, "simhash-fingerprints")
+    prints = rows.groupBy("code").agg(F.min("doc_id").alias("first"))
+    components = fingerprint_groups(prints.select(F.col("code").alias("node"), "code"), max_bits)
+    placed = prints.join(components.withColumnRenamed("node", "code"), "code", "left").select("code", "first", F.coalesce("component", "code").alias("component"))
+    groups = placed.join(placed.groupBy("component").agg(F.min("first").alias("component_id")), "component").drop("first")
     groups = store(groups, "simhash-groups")  # joined as a plain table, whose skewed partitions Spark can split
-    return rows.join(groups, "code").select("doc_id", F.lower(F.lpad(F.hex("code"), 16, "0")).alias("fingerprint"), "component_id")
+    return rows.join(groups, "code")
 
 
 def without_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3,
                         max_bits: int = 3) -> DataFrame:
-    """``docs`` with one row of each group of near copies, that with the smallest identifier; all columns stay."""
-    groups = simhash_groups(docs, id_col, text_col, shingle_words, max_bits)
-    dropped = groups.where("doc_id != component_id").select(F.col("doc_id").alias(id_col))
-    return docs.join(dropped, id_col, "left_anti").select(*docs.columns)
+    """Exactly one row of each group of near copies, one with the smallest identifier, with all columns.
+
+    Identifiers may be repeated or shared by different texts.  A group without any identifier keeps one row too.
+    """
+    rows = _with_components(docs.select(F.col(id_col).cast("long").alias("doc_id"), fingerprint(F.col(text_col), shingle_words).alias("code"),
+                                        F.sha2(F.coalesce(F.col(text_col), F.lit("")), 256).alias("text_sha256")), max_bits)
+    chosen = (rows.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("component", "doc_id")
+              .agg(F.min("text_sha256").alias("text_sha256")).select("doc_id", "text_sha256"))
+    return only_rows(docs.withColumn(id_col, F.col(id_col).cast("long")), chosen, id_col, text_col)

@@ -21,7 +21,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-WORD = re.compile(r"[^\W\d_]+")
+WORD = re.compile(r"[^\W\d_]+")  # a run of letters; SPARK_WORD says the same to Spark
+SPARK_WORD = r"\p{L}+"
 STEM_CHARS = (5, 6, 7)
 FIT_ROWS = 20_000
 CHAIN_ROWS = 1_500
@@ -64,7 +65,7 @@ class _Emissions(dict):
         if len(self) >= KEPT_WORDS:
             self.clear()
         w = self.model.weights
-        value = self[word] = float(np.exp(np.clip(self.model.bias + sum(w.get(f, 0.0) for f in features_of(word)), -30, 30)))
+        value = self[word] = float(np.exp(np.clip(self.model.bias + sum(w.get(f, 0.0) for f in features_of(word.lower())), -30, 30)))
         return value
 
 
@@ -107,7 +108,7 @@ def marginals(potential: np.ndarray, opens: np.ndarray, transition: np.ndarray)
 
 def score_texts(texts: pd.Series, emissions: _Emissions) -> tuple[pd.DataFrame, np.ndarray, np.ndarray]:
     """Sum and maximum of the token probabilities of each text, all probabilities, and each text's end in them."""
-    potentials = [np.fromiter(map(emissions.__getitem__, WORD.findall(t.lower() if t else "")), float) for t in texts]
+    potentials = [np.fromiter(map(emissions.__getitem__, WORD.findall(t or "")), float) for t in texts]
     sizes = np.array([len(p) for p in potentials], dtype=int)
     ends = np.cumsum(sizes)
     out = pd.DataFrame({"p_sum": np.zeros(len(sizes)), "p_max": np.zeros(len(sizes))})
@@ -125,7 +126,7 @@ def score_texts(texts: pd.Series, emissions: _Emissions) -> tuple[pd.DataFrame,
 
 def _features(sample: DataFrame) -> dict[str, float]:
     """Words and word beginnings that mark toxic documents, at most MOST_FEATURES, with their log odds."""
-    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{M}]+"), F.lit(0)))
+    words = F.array_distinct(F.transform(F.regexp_extract_all("text", F.lit(SPARK_WORD), F.lit(0)), F.lower))
     by_word = (sample.select("toxic", F.explode(words).alias("word")).groupBy("word")
                .agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good")))
     stems = [F.when(F.length("word") >= n, F.concat(F.substring("word", 1, n), F.lit("*"))) for n in STEM_CHARS]
@@ -147,7 +148,7 @@ def _chains(known: dict[str, float]):
         for batch in batches:
             rows = []
             for text, toxic in zip(batch["text"], batch["toxic"]):
-                words = WORD.findall((text or "").lower())
+                words = [w.lower() for w in WORD.findall(text or "")]
                 marks = [(i, f) for i, w in enumerate(words) for f in features_of(w) if f in known]
                 rows.append((int(toxic), len(words), [i for i, _ in marks], [f for _, f in marks]))
             yield pd.DataFrame(rows, columns=["toxic", "size", "places", "features"])
@@ -257,7 +258,7 @@ def toxicity(text, model: ToxicityModel, least: float = 0.5):
         spans = [[] for _ in range(len(texts))]
         for i in np.flatnonzero(sums["p_max"].values >= least):
             own = p[begins[i]:ends[i]] >= least
-            words = WORD.finditer(texts.iloc[i].lower())
+            words = WORD.finditer(texts.iloc[i])
             spans[i] = [{"start": m.start(), "end": m.end()} for m, bad in zip(words, own) if bad]
         return pd.DataFrame({"score": model.document_score(sums["p_sum"].values, sums["p_max"].values), "spans": spans})
 

@@ -20,13 +20,21 @@ def test_equal_texts_form_groups_and_one_row_stays(spark):
     texts = ["a", "b", "a", None, "", "a" * 50_000, "a" * 49_999 + "b", "a" * 50_000, "a", "c "] + ["hot"] * 300
     table = spark.createDataFrame([(t, i, "x") for i, t in enumerate(texts)], "text string, doc_id long, run string")
     for keep, best in (("min", min), ("max", max)):
-        for r in exact_dedup.exact_duplicates(table, keep=keep, slots=7).collect():
+        for r in exact_dedup.exact_duplicates(table, keep=keep, piece_bytes=3000).collect():
             same = [i for i, t in enumerate(texts) if (t or "") == (texts[r.doc_id] or "")]
             assert (r.keep_id, r.group_size, r.kept) == (best(same), len(same), r.doc_id == best(same))
     assert sorted(r.doc_id for r in exact_dedup.without_copies(table).collect()) == [0, 1, 3, 5, 6, 9, 10]
     assert exact_dedup.exact_duplicates(table.limit(0)).count() == 0
 
 
+def test_rows_are_told_apart_by_identifier_and_text(spark):
+    rows = [(1, "same"), (2, "same"), (1, "unique"), (3, "again"), (3, "again"), (None, "same"), (None, "nameless"), (None, "nameless"), (4, None), (None, "")]
+    table = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, hash string")
+    for drop in (exact_dedup.without_copies, simhash.without_near_copies):
+        assert sorted((r.doc_id or 0, r.text or "") for r in drop(table).collect()) == [(0, "nameless"), (1, "same"), (1, "unique"), (3, "again"), (4, "")]
+        assert drop(table).columns == table.columns and drop(table.limit(0)).count() == 0
+
+
 def test_fingerprint_is_the_majority_of_shingle_bits():
     for text in (None, "", " \t", "One", "one  TWO\nthree four\x0bfive", "É é\xa0x a b"):
         words = "".join(chr(ord(c) + 32) if "A" <= c <= "Z" else c for c in text or "").translate({i: " " for i in range(9, 14)}).split(" ")
