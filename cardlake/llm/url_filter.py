@@ -3,8 +3,8 @@
 Rules given by hand judge the addresses they fit.  Those judgements are the labels from which
 frequent-pattern mining learns which combinations of address tokens are blocked or allowed.
 Rules below the least support or confidence are pruned, as are longer ones that are no more
-confident than a part of them.  An inverted index lists each rule under one of its tokens, so an
-address is compared only with the few rules that share a token with it.
+confident than a part of them.  An inverted index lists each rule under the rarest of its tokens, so an
+address is compared only with the few rules that share an uncommon token with it.
 """
 
 from __future__ import annotations
@@ -20,7 +20,6 @@ from cardlake.llm.tables import store
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 LEAST_SUPPORT = 0.01
 LEAST_CONFIDENCE = 0.7
-MOST_TOKENS = 3
 VERDICTS = ("allow", "block")
 
 #: (verdict, host, path): fits the host and its subdomains where the path starts like the rule's.
@@ -54,8 +53,8 @@ def _tokens(url: Column) -> Column:
     """Parts of an address that other addresses share: domain endings, site names, path words, ending, query names."""
     labels = F.split("host", r"\.")
     size = F.size(labels)
-    words = F.filter(F.split("path", "/"), lambda w: w.rlike(r"^[A-Za-z_-]{1,20}$"))
-    names = F.regexp_extract_all(F.regexp_extract(url, r"\?([^#]*)", 1), F.lit("([^=&]{1,20})="), F.lit(1))
+    words = F.filter(F.split("path", "/"), lambda w: w != "")
+    names = F.regexp_extract_all(F.regexp_extract(url, r"\?([^#]*)", 1), F.lit("([^=&]+)="), F.lit(1))
     parts = F.concat(
         F.array(F.concat(F.lit("end:"), F.element_at(labels, -1)),
                 F.when(size >= 2, F.concat(F.lit("site:"), F.array_join(F.slice(labels, F.greatest(size - 1, F.lit(1)), 2), "."))),
@@ -71,7 +70,7 @@ def mine_rules(labelled: DataFrame, least_support: float = LEAST_SUPPORT, least_
     """``tokens, verdict, confidence, support`` mined from rows of ``tokens`` and ``verdict``."""
     baskets = labelled.select(F.concat("tokens", F.array(F.concat(F.lit("verdict:"), F.col("verdict")))).alias("items"))
     model = FPGrowth(itemsCol="items", minSupport=least_support, minConfidence=least_confidence).fit(baskets)
-    found = (model.associationRules.where(F.col("consequent")[0].startswith("verdict:") & (F.size("antecedent") <= MOST_TOKENS))
+    found = (model.associationRules.where(F.col("consequent")[0].startswith("verdict:"))
              .select(F.array_sort("antecedent").alias("tokens"), F.substring(F.col("consequent")[0], 9, 99).alias("verdict"),
                      "confidence", "support"))
     rules = store(found, "url-rules")
@@ -98,8 +97,11 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = SITE_RU
     judged = store(parsed.select("page_id", "host", "path", _site_rule(rules, 1).alias("rule"), _site_rule(rules, 0).alias("by_rule"),
                                  _tokens(F.col("url")).alias("tokens")), "url-tokens")
     mined = mine_rules(judged.where("by_rule IS NOT NULL").select("tokens", F.col("by_rule").alias("verdict")))
-    index = mined.select(F.col("tokens")[0].alias("token"), F.col("tokens").alias("needs"), "verdict", "confidence", "support")
-    open_sets = judged.where("by_rule IS NULL").select("tokens").distinct()
+    open_sets = store(judged.where("by_rule IS NULL").select("tokens").distinct(), "url-token-sets")
+    used = open_sets.select(F.explode("tokens").alias("token")).groupBy("token").agg(F.count(F.lit(1)).alias("uses"))
+    # Rules with a token that no open address holds drop out of one of these joins or of the last one.
+    index = (mined.select(F.explode("tokens").alias("token"), F.col("tokens").alias("needs"), "verdict", "confidence", "support").join(used, "token")
+             .groupBy("needs", "verdict").agg(F.min(F.struct("uses", "token")).getField("token").alias("token"), F.first("confidence").alias("confidence"), F.first("support").alias("support")))
     decided = (open_sets.select("tokens", F.explode("tokens").alias("token")).join(index, "token")
                .where(F.size(F.array_except("needs", "tokens")) == 0).groupBy("tokens")
                .agg(F.max(F.struct("confidence", F.size("needs").alias("size"), "support", "verdict", "needs")).alias("best")))

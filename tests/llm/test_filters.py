@@ -143,6 +143,19 @@ def test_addresses_follow_site_rules_and_then_mined_ones(spark):
     assert found[len(urls) - 1].verdict == "block" and found[len(urls) - 1].mined == ["path:shop"]
 
 
+def test_rules_may_use_any_token_and_any_number_of_them(spark):
+    # Blocked addresses share all four path words; allowed ones lack one of them each.
+    words = ["2024-archive-of-very-long-section-names", "\u00e9t\u00e9", "b7", "c"]
+    urls = [f"http://s{i}.net/{'/'.join(words)}/{i}x" for i in range(12)]
+    urls += [f"http://t{i}.example.net/en/{'/'.join(w for w in words if w != words[i % 4])}/{i}y" for i in range(48)]
+    urls += [f"http://other.io/{'/'.join(words)}", f"http://other.io/{'/'.join(words[1:])}"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    found = {r.page_id: r for r in url_filter.judge_urls(pages).collect()}
+    assert (found[60].verdict, found[60].mined) == ("block", sorted(f"path:{w}" for w in words))
+    assert found[61].verdict == "allow"
+    assert url_filter.judge_urls(pages.limit(0)).count() == 0
+
+
 def test_token_probabilities_equal_those_of_every_labelling():
     rng = np.random.default_rng(1)
     potential, transition = np.exp(rng.normal(size=9)), rng.normal(size=(2, 2))
@@ -166,5 +179,8 @@ def test_toxic_words_are_learned_and_located(spark):
     assert all((rows[i].score >= 0.5) == (i % 3 == 0) for i in range(90))
     assert [texts[60][s.start:s.end] for s in rows[60].spans] == ["GRUMPF"]
     assert max(rows[i].score for i in (90, 91, 92)) < 0.5
+    # Letters that grow when lower-cased leave the places of later words alone.
+    odd = docs(spark, ["\u0130 said: you GRUMPF, you"]).select(toxicity.toxicity(F.col("text"), model).alias("t")).first().t
+    assert [(s.start, s.end) for s in odd.spans] == [(12, 18)]
     assert toxicity.without_toxic(table, model).columns == table.columns
     assert toxicity.fit(table, labels.where("toxic = 0")).weights == {}
