@@ -28,7 +28,7 @@ GOLD_COLUMNS = TRANSACTION_OUTPUT + ("is_fraud", "mcc_description") + CARD_ATTRI
 def enrich_fraud(tx: DataFrame, labels: DataFrame) -> DataFrame:
     """Adds ``is_fraud`` by transaction id; NULL when unlabelled.  Labels grow with the
     facts, so this is a shuffled join that reuses the transaction-id partitioning."""
-    return left_enrich(tx, drop_lineage(labels), "transaction_id", ["is_fraud"])
+    return left_enrich(tx, drop_lineage(labels).hint("merge"), "transaction_id", ["is_fraud"])
 
 
 def enrich_merchant(tx: DataFrame, mcc: DataFrame) -> DataFrame:

@@ -79,9 +79,13 @@ def silver_mcc(docs: DataFrame, run: RunIdentity) -> DataFrame:
 
 
 def silver_fraud_labels(docs: DataFrame, run: RunIdentity) -> DataFrame:
-    """One row per labelled transaction id; false beats true, which beats NULL."""
+    """One row per labelled transaction id; false beats true, which beats NULL.
+
+    A small document holds very many labels, so joins must not take the size of the files for that of the
+    labels and send them whole to every task.
+    """
     labels = label_entries(docs).groupBy("transaction_id").agg(F.min("is_fraud").alias("is_fraud"))
-    return stamp_lineage(labels, run)
+    return stamp_lineage(labels.hint("merge"), run)
 
 
 def _run(landing: str, run: RunIdentity | None) -> RunIdentity:

@@ -39,10 +39,10 @@ def with_surrogate_keys(members: DataFrame, natural: list[str], name: str, path:
     new, start = members.select(*natural), 1
     if table_exists(spark, path):
         known = spark.read.parquet(path)
-        new = new.join(known, natural, "left_anti")
+        new = new.join(known.hint("merge"), natural, "left_anti")
         start = known.agg(F.coalesce(F.max(name) + 1, F.lit(1))).first()[0]
     append_parquet(new.withColumn(name, F.lit(start) + F.monotonically_increasing_id()), path)
-    return members.join(spark.read.parquet(path), natural)
+    return members.join(spark.read.parquet(path).hint("merge"), natural)
 
 
 def warehouse_star_schema(spark: SparkSession, tx: DataFrame, labels: DataFrame, mcc: DataFrame, users: DataFrame, raw_cards: DataFrame, root: str) -> DataFrame:

@@ -4,6 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardlake.plans import warehouse, warehouse_sql
+from cardlake.plans.gold import enrich_fraud
+from cardlake.plans.silver import silver_fraud_labels
+from cardlake.session import RunIdentity
 from cardlake.sources.landing import read_feed
 from conftest import assert_same_rows, rows_of
 
@@ -50,3 +53,10 @@ def test_every_combination_is_shared_by_enough_people(spark, medium):
         found = warehouse.anonymous_holder_extract_job(spark, medium, k=k)
         assert found.groupBy("level", *warehouse.TRAITS).count().agg(F.min("count")).first()[0] >= k
     assert found.count() <= read_feed(spark, medium, "cardholders").select("id").distinct().count()
+
+
+def test_labels_are_not_sent_whole_to_every_task(spark, capsys):
+    """One small document may hold millions of labels."""
+    docs = spark.createDataFrame([('{"target": {"1": "Yes"}}',)], "body string")
+    enrich_fraud(spark.range(3).withColumnRenamed("id", "transaction_id"), silver_fraud_labels(docs, RunIdentity.replay())).explain()
+    assert "Broadcast" not in capsys.readouterr().out
