@@ -84,9 +84,15 @@ def resume(spark: SparkSession, table: str) -> tuple[int, int | None]:
 
 def replace_rows(spark: SparkSession, table: str, batch: int, until: int | None, rows: DataFrame,
                  partition_by: Sequence[str] = (), emptied: Sequence[Mapping[str, object]] = ()) -> None:
-    """Makes ``rows`` the content of the table, or of the partitions they lie in, and of no row that of ``emptied``."""
+    """Makes ``rows`` the content of the table, or of the partitions they lie in, and of no row that of ``emptied``.
+
+    Partitions in ``emptied`` for which there are rows hold these.
+    """
     staging = join_path(_log(table), f"rows-{uuid.uuid4().hex}")
     write_parquet(rows, staging)
+    if emptied:
+        filled = {tuple(r) for r in spark.read.schema(rows.schema).parquet(staging).select(*partition_by).distinct().collect()}
+        emptied = [e for e in emptied if tuple(e[c] for c in partition_by) not in filled]
     content = {"until": until, "rows": staging, "partition_by": list(partition_by), "emptied": [dict(e) for e in emptied]}
     _record(spark, table, batch, STAGED, content)
     _apply(spark, table, batch, content)

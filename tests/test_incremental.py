@@ -1,6 +1,7 @@
 """Merges that go on where the last run ended, and survive a stop at any point."""
 
 import datetime as dt
+import glob
 
 import pytest
 from conftest import rows_of
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from cardlake.functions import parse_json_map, parse_timestamp
 from cardlake.functions.parse import lenient_int
 from cardlake.plans import incremental
+from cardlake.session import shared_dir
 from cardlake.sources import staged
 from cardlake.sources.landing import CARDS, TRANSACTIONS, read_feed
 
@@ -56,3 +58,14 @@ def test_parsers_reject_what_follows_a_valid_value(spark):
         assert (r.i, r.d, r.m) == (None, None, None)
     good = spark.createDataFrame([(' {"a": "b",\n "c": "]}"}\n',)], "t string").select(parse_json_map("t").alias("m")).first()
     assert good.m == {"a": "b", "c": "]}"}
+
+
+def test_a_merge_leaves_no_working_files(spark, small, tmp_path):
+    raw, shared = read_feed(spark, small, TRANSACTIONS), shared_dir(spark)
+
+    def kept():
+        return set(glob.glob(f"{shared.removeprefix('file:')}/**/part-*", recursive=True))
+
+    before = kept()
+    incremental.incremental_transactions_merge(spark, raw, str(tmp_path / "t"), str(tmp_path / "q"), [HALF])
+    assert kept() <= before
