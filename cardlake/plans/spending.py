@@ -3,6 +3,8 @@ rollups, rankings, per-card summaries, quantiles and distinct-count estimates.""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -162,11 +164,15 @@ def approx_amount_quantiles_by_mcc(tx: DataFrame, accuracy: int = QUANTILE_ACCUR
 
 
 def approx_distinct_cards_per_merchant(tx: DataFrame, rsd: float = SKETCH_RSD) -> DataFrame:
-    """Exact transactions and a HyperLogLog++ estimate of distinct cards per merchant."""
+    """Exact transactions and a HyperLogLog estimate of distinct cards per merchant.
+
+    There are very many merchants, most with few cards, so each has a sketch that grows with its cards.
+    """
+    log_size = min(max(math.ceil(2 * math.log2(1.04 / rsd)), 4), 21)
     return (tx.where(F.col("merchant_id").isNotNull())
             .groupBy("merchant_id")
             .agg(F.count(F.lit(1)).alias("transactions"),
-                 F.approx_count_distinct("card_id", rsd).alias("approx_cards")))
+                 F.hll_sketch_estimate(F.hll_sketch_agg("card_id", log_size)).alias("approx_cards")))
 
 
 def approx_distinct_clients_per_month(tx: DataFrame, rsd: float = SKETCH_RSD) -> DataFrame:

@@ -64,3 +64,9 @@ def test_reports_read_only_the_feeds_they_need(spark, small):
     for report, feeds in needed.items():
         read = {path.rsplit("/", 1)[-1].removesuffix(".parquet") for path in report(spark, small).inputFiles()}
         assert read == feeds
+
+
+def test_merchant_sketches_spill(spark, small):
+    """A hash table of full-sized sketches for every merchant would fill the memory of a task."""
+    text = plan(spending.approx_distinct_cards_per_merchant_job(spark, small))
+    assert "ObjectHashAggregate" in text
