@@ -3,7 +3,7 @@ map-side de-duplication and joins chosen by size."""
 
 import pytest
 
-from cardlake.plans import audits, behaviour, jobs, reports, silver, spending
+from cardlake.plans import audits, behaviour, jobs, model, reports, silver, spending
 from cardlake.plans.gold import build_gold
 from cardlake.session import RunIdentity
 
@@ -70,3 +70,9 @@ def test_merchant_sketches_spill(spark, small):
     """A hash table of full-sized sketches for every merchant would fill the memory of a task."""
     text = plan(spending.approx_distinct_cards_per_merchant_job(spark, small))
     assert "ObjectHashAggregate" in text
+
+
+def test_holder_features_are_computed_once(spark, small):
+    """The clustering passes over stored features, not over the transactions."""
+    found = model.cardholder_segments_job(spark, small, k=3)
+    assert {"card_txns.parquet", "cardholders.parquet"}.isdisjoint(path.rsplit("/", 1)[-1] for path in found.inputFiles())
