@@ -148,15 +148,17 @@ def masking_audit(raw_cards: DataFrame, raw_users: DataFrame, tables: dict[str,
 def duplicate_transaction_report(raw: DataFrame) -> DataFrame:
     """Ids delivered on two or more lines, with distinct versions, files and landing span."""
     version = F.struct(*[F.col(c) for c in DELIVERED_FIELDS])
-    agg = (raw.where(F.col("id").isNotNull()).groupBy(F.col("id").cast("bigint").alias("transaction_id")).agg(
+    lines = raw.where(F.col("id").isNotNull()).withColumn("transaction_id", F.col("id").cast("bigint"))
+    # Distinct counts copy and sort whole lines, so ids on a single line are dropped before.
+    repeated = lines.groupBy("transaction_id").agg(F.count(F.lit(1)).alias("n")).where("n >= 2").select("transaction_id")
+    agg = (lines.join(repeated, "transaction_id", "left_semi").groupBy("transaction_id").agg(
         F.count(F.lit(1)).alias("line_count"),
         F.count_distinct(version).alias("distinct_versions"),
         F.count_distinct("src_file").alias("files"),
         F.min("landed_at").alias("first_landed_at"),
         F.max("landed_at").alias("last_landed_at")))
-    return (agg.where(F.col("line_count") >= 2)
-            .select("transaction_id", "line_count", "distinct_versions", "files",
-                    (F.col("distinct_versions") > 1).alias("conflicting"), "first_landed_at", "last_landed_at"))
+    return agg.select("transaction_id", "line_count", "distinct_versions", "files",
+                      (F.col("distinct_versions") > 1).alias("conflicting"), "first_landed_at", "last_landed_at")
 
 
 def mcc_description_conflicts(docs: DataFrame) -> DataFrame:

@@ -66,13 +66,18 @@ def test_reports_read_only_the_feeds_they_need(spark, small):
         assert read == feeds
 
 
+def test_holder_features_are_computed_once(spark, small):
+    """The clustering passes over stored features, not over the transactions."""
+    found = model.cardholder_segments_job(spark, small, k=3)
+    assert {"card_txns.parquet", "cardholders.parquet"}.isdisjoint(path.rsplit("/", 1)[-1] for path in found.inputFiles())
+
+
 def test_merchant_sketches_spill(spark, small):
     """A hash table of full-sized sketches for every merchant would fill the memory of a task."""
     text = plan(spending.approx_distinct_cards_per_merchant_job(spark, small))
     assert "ObjectHashAggregate" in text
 
 
-def test_holder_features_are_computed_once(spark, small):
-    """The clustering passes over stored features, not over the transactions."""
-    found = model.cardholder_segments_job(spark, small, k=3)
-    assert {"card_txns.parquet", "cardholders.parquet"}.isdisjoint(path.rsplit("/", 1)[-1] for path in found.inputFiles())
+def test_distinct_counts_see_repeated_lines_only(spark, small):
+    text = audits.duplicate_transaction_report_job(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+    assert text.index("Expand") < text.index("Join LeftSemi")
