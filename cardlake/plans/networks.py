@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from cardlake.functions.aggregates import conditional_count
 from cardlake.operators.sequences import MICROS_PER_DAY, previous_in_sequence, time_bucket
@@ -24,40 +25,48 @@ def fraud_risk_propagation(gold: DataFrame, keep: float = 0.85, accuracy: float
     than their volume explains.  Nodes that no chain of rows links to fraud score 0.
 
     A node's relative risk is the mean of its neighbours', weighted by shared rows, times ``keep``, plus its own part.  The
-    rounds work on one row per pair of card and merchant and solve for the cards alone.  They take Chebyshev steps, which
-    need a third of the rounds that repeated averaging takes, and end when no card's relative risk is off by more than
-    about ``accuracy``.  Each round is stored, so a lost executor repeats one round at most.
+    rounds work on one row per pair of card and merchant and solve for the cards alone.  They take conjugate gradient steps,
+    which need few rounds where most cards meet many others at their merchants, and end when no card's relative risk is off
+    by more than about ``accuracy``.  Each round is stored, so a lost executor repeats one round at most.  The pairs stay on
+    the executors' disks in order of card and in order of merchant, so that rounds move only sums.
     """
     spark = gold.sparkSession
     pairs = store_and_read(spark, gold.where("merchant_id IS NOT NULL").groupBy("card_id", "merchant_id").agg(
         F.count(F.lit(1)).alias("rows"), conditional_count(F.col("is_fraud")).alias("fraud")), work_dir(spark, "risk-pairs"))
     total = pairs.agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("rows"), F.coalesce(F.sum("fraud"), F.lit(0)).alias("fraud")).first()
     own = F.col("fraud") / F.lit(max(total["fraud"], 1)) * F.lit((1 - keep) * 2 * total["rows"]) / F.col("volume")
-    cards = pairs.groupBy("card_id").agg(F.sum("rows").alias("volume"), F.sum("fraud").alias("fraud")).select("card_id", "volume", own.alias("own"))
-
-    def merchants(cards: DataFrame, value: str) -> DataFrame:
-        return _mean_of_neighbours(pairs, cards, "card_id", "merchant_id", value, keep)
-
-    # Averaging over merchants and back shrinks differences by between 0 and keep ** 2, the range that the steps are made for.
-    middle, reach = 1 - keep ** 2 / 2, keep ** 2 / 2
-    state = store_and_read(spark, cards.select("*", F.lit(0.0).alias("risk"), (F.col("own") / middle).alias("step")), work_dir(spark, "risk-round"))
-    factor = reach / middle
-    while True:
-        moved = state.withColumn("risk", F.col("risk") + F.col("step"))
-        back = _mean_of_neighbours(pairs, merchants(moved, "risk"), "merchant_id", "card_id", "risk", keep).withColumnRenamed("risk", "passed")
-        missing = F.col("own") + F.col("passed") - F.col("risk")
-        following = 1 / (2 * middle / reach - factor)
+    cards = pairs.groupBy("card_id").agg(F.sum("rows").alias("volume"), F.sum("fraud").alias("fraud")).select("card_id", "volume", own.alias("missing"))
+
+    def in_order_of(node: str) -> DataFrame:
+        parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        kept = pairs.select("card_id", "merchant_id", "rows").repartition(parts, node).sortWithinPartitions(node).persist(StorageLevel.DISK_ONLY)
+        kept.count()  # later plans know the order only of pairs already kept
+        return kept
+
+    def still_missing(state: DataFrame) -> tuple[float, float]:
+        found = state.agg(F.max(F.abs("missing")), F.sum(F.col("volume") * F.col("missing") ** 2)).first()
+        return found[0] or 0.0, found[1] or 0.0
+
+    state = store_and_read(spark, cards.select("*", F.lit(0.0).alias("risk"), F.col("missing").alias("step")), work_dir(spark, "risk-round"))
+    largest, squares = still_missing(state)
+    by_card, by_merchant = in_order_of("card_id"), in_order_of("merchant_id")
+    while largest > accuracy * (1 - keep ** 2):
+        merchants = _mean_of_neighbours(by_card, state, "card_id", "merchant_id", "step", keep)
+        back = _mean_of_neighbours(by_merchant, merchants, "merchant_id", "card_id", "step", keep).withColumnRenamed("step", "passed")
         found = Observation()
-        state = store_and_read(spark, moved.join(back, "card_id").withColumn("missing", missing)
-                               .observe(found, F.max(F.abs("missing")).alias("missing"))
-                               .select("card_id", "volume", "own", "risk", (following * (factor * F.col("step") + 2 / reach * F.col("missing"))).alias("step")),
-                               work_dir(spark, "risk-round"))
-        factor = following
-        if (found.get["missing"] or 0.0) <= accuracy * (1 - keep ** 2):
-            break
+        state = store_and_read(spark, state.join(back, "card_id").withColumn("change", F.col("step") - F.col("passed")).drop("passed")
+                               .observe(found, F.sum(F.col("volume") * F.col("step") * F.col("change")).alias("slope")), work_dir(spark, "risk-round"))
+        length = squares / found.get["slope"]
+        state = state.select("card_id", "volume", (F.col("risk") + length * F.col("step")).alias("risk"),
+                             (F.col("missing") - length * F.col("change")).alias("missing"), "step")
+        before = squares
+        largest, squares = still_missing(state)
+        state = state.withColumn("step", F.col("missing") + squares / before * F.col("step"))
+    by_card.unpersist()
+    by_merchant.unpersist()
     score = F.greatest("risk", F.lit(0.0))
     nodes = state.select(F.lit("card").alias("node_type"), F.col("card_id").alias("node_id"), "volume", score.alias("risk")).unionByName(
-        merchants(state, "risk").join(pairs.groupBy("merchant_id").agg(F.sum("rows").alias("volume")), "merchant_id")
+        _mean_of_neighbours(pairs, state, "card_id", "merchant_id", "risk", keep).join(pairs.groupBy("merchant_id").agg(F.sum("rows").alias("volume")), "merchant_id")
         .select(F.lit("merchant").alias("node_type"), F.col("merchant_id").alias("node_id"), "volume", score.alias("risk")))
     return nodes.select("node_type", "node_id", (F.col("risk") * F.col("volume") / F.lit(2.0 * max(total["rows"], 1))).alias("risk_score"),
                         F.col("risk").alias("relative_risk"))

@@ -44,6 +44,16 @@ def test_risk_solves_the_equations(spark):
     assert found["card", 100] == found["merchant", 201] == (0, 0)
 
 
+def test_well_linked_networks_need_few_rounds(spark, monkeypatch):
+    stored, store = [], networks.store_and_read
+    monkeypatch.setattr(networks, "store_and_read", lambda session, df, path: stored.append(path) or store(session, df, path))
+    random.seed(5)
+    rows = [(i, random.randrange(60), random.randrange(40), START, 1, random.random() < 0.05) for i in range(3000)]
+    found = {(r.node_type, r.node_id): r.relative_risk for r in networks.fraud_risk_propagation(spark.createDataFrame(rows, GOLD)).collect()}
+    assert found == pytest.approx({node: risk for node, (_, risk) in dense_risk(rows).items()}, rel=1e-8)
+    assert sum("risk-round" in path for path in stored) <= 12
+
+
 def test_without_fraud_or_rows_nothing_is_at_risk(spark):
     rows = spark.createDataFrame([(1, 1, 2, START, 1, None), (2, 1, 3, START, 1, False)], GOLD)
     assert [r.risk_score for r in networks.fraud_risk_propagation(rows).collect()] == [0, 0, 0]
