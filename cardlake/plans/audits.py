@@ -124,6 +124,7 @@ def masking_audit(raw_cards: DataFrame, raw_users: DataFrame, tables: dict[str,
 
     Each table is unpivoted to its string values and counted per distinct value
     before the join with the sensitive values, so the join moves distinct values only.
+    It is an inner join because Spark runs a semi join before the counting, on every cell.
     """
     sensitive = (raw_cards.select(F.col("card_number").cast("string").alias("v"))
                  .unionByName(raw_users.select(F.col("address").cast("string").alias("v")))
@@ -137,7 +138,7 @@ def masking_audit(raw_cards: DataFrame, raw_users: DataFrame, tables: dict[str,
         else:
             values = (df.select(F.explode(F.array(*[F.col(f"`{c}`") for c in cols])).alias("v"))
                       .where(F.col("v").isNotNull()).groupBy("v").agg(F.count(F.lit(1)).alias("n")))
-            hits = values.join(sensitive, "v", "left_semi")
+            hits = values.join(sensitive, "v")
             counts = hits.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("leaked_cells")) \
                 .select(F.lit(name).alias("table_name"), "leaked_cells")
         parts.append(counts)

@@ -81,3 +81,10 @@ def test_merchant_sketches_spill(spark, small):
 def test_distinct_counts_see_repeated_lines_only(spark, small):
     text = audits.duplicate_transaction_report_job(spark, small)._jdf.queryExecution().optimizedPlan().toString()
     assert text.index("Expand") < text.index("Join LeftSemi")
+
+
+def test_masking_audit_counts_cells_before_the_join(spark, small):
+    """Each table's join with the delivered numbers and addresses takes distinct values, not cells."""
+    lines = audits.masking_audit_job(spark, small)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    sides = [lines[i + 1] for i, line in enumerate(lines) if "Join " in line and "(v#" in line]
+    assert len(sides) == 3 and all("Aggregate [v#" in side for side in sides)
