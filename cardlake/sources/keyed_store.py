@@ -69,6 +69,10 @@ class KeyedStore:
         found = [int(s.getPath().getName().split("=")[1]) for s in fs.listStatus(p)]
         return sorted(b for b in found if table_exists(spark, join_path(self._folder(kind, b), "_SUCCESS")))
 
+    def begun(self, spark: SparkSession, before: int) -> bool:
+        """Whether a batch earlier than ``before`` is stored."""
+        return any(b < before for kind in (WHOLE, CHANGES) for b in self._batches(spark, kind))
+
     def _write(self, rows: DataFrame, kind: str, batch: int) -> None:
         typed = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema])
         write_parquet(typed.withColumn(BUCKET, bucket_of(self.keys, self.buckets)), self._folder(kind, batch), (BUCKET,))

@@ -2,19 +2,21 @@
 restarted on the same folders resumes where it stopped, losing and repeating
 nothing.  A job's stores belong to its checkpoint: start both anew or neither.
 
-De-duplication state lives in Spark's state store: a streaming aggregation keeps,
-per transaction id, the first valid line by the silver order and the earliest
-landing time.  In update mode every micro-batch hands the changed ids to
+De-duplication keeps, per transaction id, the first valid line by the silver order
+and the earliest landing time.  For tables of lines it is a streaming aggregation in
+Spark's state store: in update mode every micro-batch hands the changed ids to
 ``foreachBatch``, which adds them to a keyed store under the batch's number (see
 :mod:`cardlake.sources.keyed_store`).  Aggregates that depend on the surviving line
-are kept exact by storing, per batch, the new lines' contribution less that of the
-lines they replaced.
+compare each batch with the lines stored by earlier ones instead, so nothing has to
+fit in memory.  They are kept exact by storing, per batch, the new lines'
+contribution less that of the lines they replaced.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -29,15 +31,17 @@ from cardlake.sources.keyed_store import DEFAULT_BUCKETS, KeyedStore
 from cardlake.sources.landing import CARDS, LABEL_DOCS, TRANSACTIONS, read_feed
 from cardlake.streaming.feeds import DOCUMENT_FEED_SCHEMA, TRANSACTION_FEED_SCHEMA, feed_glob, stream_feed
 
-def surviving_lines(lines: DataFrame) -> DataFrame:
-    """Streaming state: per transaction id, the first valid line and the earliest landing.
 
-    Output columns: the 17 silver columns and ``first_landed_at``.
-    """
-    valid = valid_rows(validated_transactions(lines, keep=("landed_at",)))
+def valid_lines(lines: DataFrame) -> DataFrame:
+    """The 17 silver columns of every valid line, and its landing time as ``first_landed_at``."""
+    return valid_rows(validated_transactions(lines, keep=("landed_at",))).withColumnRenamed("landed_at", "first_landed_at")
+
+
+def surviving_lines(valid: DataFrame) -> DataFrame:
+    """Per transaction id, the first of the :func:`valid_lines` and the earliest landing, in the same columns."""
     others = TRANSACTION_OUTPUT[1:]
     # The sort key holds every column, so the state needs no other copy of them.
-    agg = valid.groupBy("transaction_id").agg(F.min(sort_key(others)).alias("best"), F.min("landed_at").alias("first_landed_at"))
+    agg = valid.groupBy("transaction_id").agg(F.min(sort_key(others)).alias("best"), F.min("first_landed_at").alias("first_landed_at"))
     return agg.select("transaction_id", *[F.col(f"best.v{i}").alias(c) for i, c in enumerate(others)], "first_landed_at")
 
 
@@ -70,7 +74,7 @@ def streaming_silver_transactions(spark: SparkSession, source: str, sink: str, q
     lines = stream_feed(spark, source, TRANSACTION_FEED_SCHEMA, max_files_per_trigger)
 
     silver = KeyedStore(sink, ("transaction_id",), _silver_schema(spark), buckets=buckets)
-    silver_q = _start(surviving_lines(lines), join_path(checkpoint, "silver"), lambda batch, number: silver.add(spark, number, batch))
+    silver_q = _start(surviving_lines(valid_lines(lines)), join_path(checkpoint, "silver"), lambda batch, number: silver.add(spark, number, batch))
     rejected = rejected_rows(validated_transactions(lines))
     quarantine_q = (rejected.writeStream.format("parquet").option("path", quarantine)
                     .option("checkpointLocation", join_path(checkpoint, "quarantine")).outputMode("append")
@@ -99,8 +103,9 @@ def _delta_job(spark: SparkSession, source: str, store: str, aggregate: KeyedSto
                contribution: Callable[[DataFrame], DataFrame], max_files_per_trigger: int | None) -> DataFrame:
     """Keeps ``aggregate`` equal to the sum of ``contribution`` over surviving lines, and returns it.
 
-    Per micro-batch, the new survivors go to ``store``.  The survivors that they replace are read as
-    they were before the batch, so a batch that runs again after a stop finds the same difference.
+    Per micro-batch, the survivors among its lines and the earlier survivors of the same ids go to
+    ``store``.  The earlier ones are read as they were before the batch, so a batch that runs again after
+    a stop finds the same difference.
     """
     shared_dir(spark)
     lines = stream_feed(spark, source, TRANSACTION_FEED_SCHEMA, max_files_per_trigger)
@@ -108,13 +113,23 @@ def _delta_job(spark: SparkSession, source: str, store: str, aggregate: KeyedSto
                            buckets=aggregate.buckets)
 
     def apply(batch: DataFrame, number: int) -> None:
-        new = survivors.add(spark, number, batch)
-        old = survivors.rows(spark, before=number, like=new)
-        both = contribution(new).withColumn("__sign", F.lit(1)).unionByName(contribution(old).withColumn("__sign", F.lit(-1)))
-        aggregate.add(spark, number, both.groupBy(*aggregate.keys).agg(
-            *[F.sum(F.col(m) * F.col("__sign")).alias(m) for m in aggregate.sums]))
-
-    _run_to_end(_start(surviving_lines(lines), checkpoint, apply))
+        if not survivors.begun(spark, number):
+            changes = contribution(survivors.add(spark, number, surviving_lines(batch))).withColumn("__sign", F.lit(1))
+            aggregate.add(spark, number, summed(changes))
+            return
+        # Both are read more than once below.
+        batch = batch.persist(StorageLevel.DISK_ONLY)
+        old = survivors.rows(spark, before=number, like=batch).persist(StorageLevel.DISK_ONLY)
+        new = survivors.add(spark, number, surviving_lines(batch.unionByName(old)))
+        aggregate.add(spark, number, summed(contribution(new).withColumn("__sign", F.lit(1)).unionByName(
+            contribution(old).withColumn("__sign", F.lit(-1)))))
+        old.unpersist()
+        batch.unpersist()
+
+    def summed(changes: DataFrame) -> DataFrame:
+        return changes.groupBy(*aggregate.keys).agg(*[F.sum(F.col(m) * F.col("__sign")).alias(m) for m in aggregate.sums])
+
+    _run_to_end(_start(valid_lines(lines), checkpoint, apply))
     return aggregate.rows(spark)
 
 
@@ -183,7 +198,7 @@ def streaming_dark_web_alerts(spark: SparkSession, source: str, cards: DataFrame
         withdrawn = alerts.rows(spark, before=number, like=cleared).where("alert").withColumn("alert", F.lit(False))
         alerts.add(spark, number, raised.unionByName(withdrawn))
 
-    _run_to_end(_start(surviving_lines(lines), checkpoint, update))
+    _run_to_end(_start(surviving_lines(valid_lines(lines)), checkpoint, update))
     return alerts.rows(spark).where("alert").select(*cols)
 
 

@@ -191,3 +191,13 @@ def test_jobs_run_twice_in_one_session(spark, small):
     assert rows(streaming.streaming_fraud_labels_job(spark, small)) == labels
     registered = rows(jobs.catalog_register_job(spark, small))
     assert rows(jobs.catalog_register_job(spark, small)) == registered
+
+
+def test_streamed_sums_need_no_state_store(spark, tmp_path):
+    """Earlier lines are compared from storage, so they need not fit in memory."""
+    landing = str(tmp_path / "landing")
+    _made_up_landing(spark, landing, bad_line=False)
+    d = {k: str(tmp_path / k) for k in ("store", "aggregate", "checkpoint")}
+    out = streaming.streaming_card_velocity_alerts(spark, f"{landing}/card_txns.parquet", **d, threshold=1)
+    assert [r.transaction_count for r in out.collect()] == [1, 1]
+    assert os.path.exists(d["checkpoint"]) and not os.path.exists(os.path.join(d["checkpoint"], "state"))
